@@ -15,12 +15,10 @@ from fareflow.schema import DROPOFF, PICKUP
 # output keeps its historical "kg" name. Pass 0.170 for kilograms.
 CO2_FACTOR = 170.0
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 of a naive timestamp, exact to the microsecond."""
-    return (ts - _EPOCH).cast("decimal(20,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (ts - epoch).cast("decimal(20,6)")
 
 
 def trip_minutes(
@@ -48,7 +46,9 @@ def pickup_hour(ts: str = PICKUP) -> Column:
 def weekday_name(ts: str = PICKUP) -> Column:
     """English three-letter weekday name, Mon to Sun, independent of locale."""
     names = F.array(*[F.lit(n) for n in ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")])
-    return F.element_at(names, F.weekday(F.col(ts)) + 1)
+    day = F.weekday(F.col(ts))
+    # element_at with a NULL index does not give NULL here, so guard it.
+    return F.when(day.isNotNull(), F.element_at(names, day + 1))
 
 
 def weekday_index(ts: str = PICKUP) -> Column:

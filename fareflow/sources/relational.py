@@ -122,7 +122,7 @@ def write_catalog(df: DataFrame, target: CatalogTarget, table: str, mode: str =
     spark = df.sparkSession
     name = target.qualified(table)
     m = _mode(mode)
-    if m == "errorifexists" and spark.catalog.tableExists(table, target.database):
+    if m == "errorifexists" and spark.catalog.tableExists(f"{target.database}.{table}"):
         raise PublishError(f"table {table} already exists")
     writer = df.write.format("parquet").option("path", f"{target.location}/{table}")
     if m == "overwrite":
