@@ -1,5 +1,8 @@
 """Strict parsing of trip fields that arrive as text.
 
+Every parser trims its input first; pass ``cleaned=True`` for a column that
+:func:`clean_text` already produced.
+
 Each parser returns a typed value, or NULL when the text is unreadable; the
 matching ``*_readable`` test tells a missing field (fine) from a bad one (the
 line must be quarantined). Patterns are anchored regular expressions evaluated
@@ -22,8 +25,8 @@ FLAG_VALUES = ("Y", "N")
 
 
 def clean_text(c: Column) -> Column:
-    """Trim ASCII spaces; empty text becomes NULL."""
-    t = F.btrim(c, F.lit(" "))
+    """Trim ASCII spaces (only U+0020); empty text becomes NULL."""
+    t = F.trim(c)
     return F.when(t != "", t)
 
 
@@ -31,12 +34,12 @@ def _int_part(s: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(s, pattern, group).cast("int")
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, cleaned: bool = False) -> Column:
     """Naive timestamp from one of the accepted layouts, else NULL.
 
     Impossible calendar times (February 30, hour 25, month 0) give NULL.
     """
-    s = clean_text(c)
+    s = c if cleaned else clean_text(c)
     iso = F.try_make_timestamp_ntz(
         _int_part(s, ISO_PATTERN, 1),
         _int_part(s, ISO_PATTERN, 2),
@@ -62,31 +65,39 @@ def parse_timestamp(c: Column) -> Column:
     )
 
 
-def parse_int(c: Column) -> Column:
-    s = clean_text(c)
+def parse_int(c: Column, cleaned: bool = False) -> Column:
+    s = c if cleaned else clean_text(c)
     return F.when(s.rlike(INT_PATTERN), s.try_cast("int"))
 
 
-def int_readable(c: Column) -> Column:
-    s = clean_text(c)
+def int_readable(c: Column, cleaned: bool = False) -> Column:
+    s = c if cleaned else clean_text(c)
     return s.isNull() | (s.rlike(INT_PATTERN) & s.try_cast("int").isNotNull())
 
 
-def parse_double(c: Column) -> Column:
-    s = clean_text(c)
+def parse_double(c: Column, cleaned: bool = False) -> Column:
+    s = c if cleaned else clean_text(c)
     return F.when(s.rlike(DOUBLE_PATTERN), s.try_cast("double"))
 
 
-def double_readable(c: Column) -> Column:
-    s = clean_text(c)
+def double_readable(c: Column, cleaned: bool = False) -> Column:
+    s = c if cleaned else clean_text(c)
     return s.isNull() | (s.rlike(DOUBLE_PATTERN) & s.try_cast("double").isNotNull())
 
 
-def parse_flag(c: Column) -> Column:
-    s = F.upper(clean_text(c))
-    return F.when(s.isin(*FLAG_VALUES), s)
+def parse_flag(c: Column, cleaned: bool = False) -> Column:
+    """Y or N in either case, upper-cased; anything else is NULL.
+
+    (No other character upper-cases to Y or N, so comparing with both cases
+    equals upper-casing first, without a locale-aware case mapping per row.)
+    """
+    s = c if cleaned else clean_text(c)
+    out = F.lit(None).cast("string")
+    for flag in FLAG_VALUES:
+        out = F.when(s.isin(flag, flag.lower()), F.lit(flag)).otherwise(out)
+    return out
 
 
-def flag_readable(c: Column) -> Column:
-    s = F.upper(clean_text(c))
-    return s.isNull() | s.isin(*FLAG_VALUES)
+def flag_readable(c: Column, cleaned: bool = False) -> Column:
+    s = c if cleaned else clean_text(c)
+    return s.isNull() | s.isin(*FLAG_VALUES, *[v.lower() for v in FLAG_VALUES])

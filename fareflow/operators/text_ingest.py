@@ -30,18 +30,27 @@ def is_header(columns: list[str] = RAW_COLUMNS) -> Column:
     return cond
 
 
+def _trimmed(name: str) -> str:
+    return f"__t_{name}"
+
+
+def _with_trimmed(lines: DataFrame) -> DataFrame:
+    """Add every trip field once trimmed, so the parsers below share the work."""
+    return lines.select("*", *[P.clean_text(_raw(c)).alias(_trimmed(c)) for c in RAW_COLUMNS])
+
+
 def _typed(name: str, dtype: T.DataType) -> tuple[Column, Column | None]:
     """Parsed value and readability test (None when any text is acceptable)."""
-    raw = _raw(name)
+    raw = F.col(_trimmed(name))
     if isinstance(dtype, T.IntegerType):
-        return P.parse_int(raw), P.int_readable(raw)
+        return P.parse_int(raw, True), P.int_readable(raw, True)
     if isinstance(dtype, T.DoubleType):
-        return P.parse_double(raw), P.double_readable(raw)
+        return P.parse_double(raw, True), P.double_readable(raw, True)
     if isinstance(dtype, T.TimestampNTZType):
-        return P.parse_timestamp(raw), None
+        return P.parse_timestamp(raw, True), None
     if name == "store_and_fwd_flag":
-        return P.parse_flag(raw), P.flag_readable(raw)
-    return P.clean_text(raw), None
+        return P.parse_flag(raw, True), P.flag_readable(raw, True)
+    return raw, None
 
 
 def _judgment() -> tuple[dict[str, Column], Column, Column]:
@@ -64,7 +73,7 @@ def _judgment() -> tuple[dict[str, Column], Column, Column]:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Typed trip columns plus ``__status`` and ``reason`` for every line."""
     typed, status, reason = _judgment()
-    return lines.select(
+    return _with_trimmed(lines).select(
         _raw(TEXT_ID), _raw(TEXT_FILE), *typed.values(), status.alias(_STATUS), reason.alias("reason")
     )
 
@@ -81,7 +90,8 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     """
     _, status, reason = _judgment()
     return (
-        lines.select("*", status.alias(_STATUS), reason.alias("reason"))
+        _with_trimmed(lines)
+        .select(*[_raw(c) for c in lines.columns], status.alias(_STATUS), reason.alias("reason"))
         .filter(F.col(_STATUS) == QUARANTINED)
         .drop(_STATUS)
     )
