@@ -140,3 +140,46 @@ def borough_flows(silver: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("n").alias("trips"),
         (F.sum("dist_sum") / F.sum("dist_n")).alias("avg_distance"),
     )
+
+
+def zone_hourly_profile(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup zone and hour of week: trips, revenue and mean speed, with the
+    zone's borough and name, to place drivers by area and time."""
+    per_slot = silver.groupBy("PULocationID", "day_of_week", "hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").cast("double")).alias("total_revenue"),
+        F.avg(F.col("avg_speed_kmh").cast("double")).alias("avg_speed_kmh"),
+    )
+    dim = zones.select(F.col("LocationID").alias("__loc"), "Borough", "Zone")
+    joined = per_slot.join(broadcast_if_small(dim), F.col("PULocationID") == F.col("__loc"), "left")
+    return joined.select(
+        "PULocationID", "Borough", "Zone", "day_of_week", "hour", "trips", "total_revenue", "avg_speed_kmh"
+    )
+
+
+# Payment type codes grouped for the payment mix: card, cash, everything else.
+CARD, CASH = 1, 2
+
+
+def payment_mix_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup borough and weekday: trips and the shares paid by card, cash
+    and other means. Counted per zone first, then mapped to boroughs."""
+    pay = F.col("payment_type")
+    per_zone = silver.groupBy("PULocationID", "day_of_week").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(pay == CARD).alias("card"),
+        F.count_if(pay == CASH).alias("cash"),
+    )
+    dim = zones.select(F.col("LocationID").alias("__loc"), F.col("Borough").alias("pickup_borough"))
+    mapped = per_zone.join(broadcast_if_small(dim), F.col("PULocationID") == F.col("__loc"), "left")
+    out = mapped.groupBy("pickup_borough", "day_of_week").agg(
+        F.sum("n").alias("trips"), F.sum("card").alias("card"), F.sum("cash").alias("cash")
+    )
+    return out.select(
+        "pickup_borough",
+        "day_of_week",
+        "trips",
+        (F.col("card") / F.col("trips")).alias("card_share"),
+        (F.col("cash") / F.col("trips")).alias("cash_share"),
+        ((F.col("trips") - F.col("card") - F.col("cash")) / F.col("trips")).alias("other_share"),
+    )

@@ -167,7 +167,8 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standard.silver_standard(_bronze(spark, data_dir))
+    """Silver rows for reports that name their columns (no sparsity job)."""
+    return standard.silver_standard(standard.bronze_rows(_trips(spark, data_dir)))
 
 
 def bronze_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +216,7 @@ def publish_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows without clipping, for tables whose values clipping cannot change."""
-    return standard.silver_features(_bronze(spark, data_dir))
+    return standard.silver_features(standard.bronze_rows(_trips(spark, data_dir)))
 
 
 def daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,6 +239,14 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.borough_flows(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
 
 
+def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.zone_hourly_profile(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.payment_mix_by_borough(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.silver_checks(_silver(spark, data_dir))
 
@@ -385,7 +394,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'layer-sink')}/silver/taxi_raw"
-    rows = _silver(spark, data_dir).checkpoint(eager=True)
+    rows = standard.silver_standard(_bronze(spark, data_dir)).checkpoint(eager=True)
     layers.write_layer(rows, path)
     layers.write_layer(rows, path)
     return layers.read_layer(spark, path)

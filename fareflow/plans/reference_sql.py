@@ -146,6 +146,20 @@ LEFT JOIN taxi_zones AS pz ON s.PULocationID = pz.LocationID
 LEFT JOIN taxi_zones AS dz ON s.DOLocationID = dz.LocationID
 GROUP BY 1, 2
 """
+ZONE_HOURLY_PROFILE = f"""
+SELECT s.PULocationID, z.Borough, z.Zone, strftime(s.{P}, '%a') AS day_of_week, CAST(hour(s.{P}) AS INTEGER) AS hour,
+  count(*) AS trips, sum(CAST(s.total_amount AS DOUBLE)) AS total_revenue, avg(s.avg_speed_kmh) AS avg_speed_kmh
+FROM ({SILVER_ROWS}) AS s LEFT JOIN taxi_zones AS z ON s.PULocationID = z.LocationID
+GROUP BY s.PULocationID, z.Borough, z.Zone, 4, 5
+"""
+PAYMENT_MIX_BY_BOROUGH = f"""
+SELECT z.Borough AS pickup_borough, strftime(s.{P}, '%a') AS day_of_week, count(*) AS trips,
+  count(*) FILTER (WHERE payment_type = 1) / count(*) AS card_share,
+  count(*) FILTER (WHERE payment_type = 2) / count(*) AS cash_share,
+  count(*) FILTER (WHERE payment_type NOT IN (1, 2)) / count(*) AS other_share
+FROM ({SILVER_ROWS}) AS s LEFT JOIN taxi_zones AS z ON s.PULocationID = z.LocationID
+GROUP BY 1, 2
+"""
 SILVER_CHECKS = f"""
 SELECT 'fare_non_negative' AS rule, count(*) FILTER (WHERE NOT coalesce(fare_amount >= 0 AND NOT {_isnan("fare_amount")}, false)) AS violations FROM ({SILVER_ROWS})
 UNION ALL SELECT 'distance_positive', count(*) FILTER (WHERE NOT coalesce(trip_distance > 0 AND NOT {_isnan("trip_distance")}, false)) FROM ({SILVER_ROWS})
@@ -328,3 +342,30 @@ SELECT file_name, count(*) AS lines,
   count(*) FILTER (WHERE NOT ({_HEADER}) AND {_ACCEPTED} AND ({_ts(P)}) IS NULL) AS null_pickups
 FROM trip_text_rows GROUP BY file_name
 """
+
+
+def _silver_clipped(quantile: str) -> str:
+    """Silver rows with duration and fare clipped to ``quantile`` bounds."""
+    def q(c: str, p: float) -> str:
+        return f"(SELECT {quantile}({c}, {p}) FROM s WHERE {c} IS NOT NULL AND NOT {_isnan(c)})"
+
+    return (
+        f"WITH s AS ({SILVER_ROWS}) SELECT *, "
+        + ", ".join(f"{_clip(f'CAST({c} AS DOUBLE)', q(c, 0.05), q(c, 0.95))} AS {c}_clipped" for c in ("trip_duration", "fare_amount"))
+        + " FROM s"
+    )
+
+
+# Gold tables over silver clipped at nearest-rank 5%/95% bounds; the approximate
+# clipping of the standard profile must land close to these.
+HOURLY_TRAFFIC_NEAREST_RANK = f"""
+SELECT CAST(hour({P}) AS INTEGER) AS hour, strftime({P}, '%a') AS day_of_week,
+  CAST(coalesce(isodow({P}) >= 6, false) AS INTEGER) AS weekend,
+  avg(avg_speed_kmh) AS avg_speed_kmh, avg(trip_duration_clipped) AS avg_duration_min, count({P}) AS total_trips
+FROM ({_silver_clipped('quantile_disc')}) GROUP BY 1, 2, 3
+"""
+REVENUE_METRICS_NEAREST_RANK = f"""
+SELECT strftime({P}, '%a') AS day_of_week, payment_type, sum(CAST(total_amount AS DOUBLE)) AS total_revenue,
+  avg(fare_amount_clipped) AS avg_fare, sum(CAST(CAST(CAST(trip_distance AS DOUBLE) * 170.0 AS FLOAT) AS DOUBLE)) AS total_co2_kg
+FROM ({_silver_clipped('quantile_disc')}) GROUP BY 1, 2
+"""

@@ -35,15 +35,23 @@ class Warehouse:
     VENDORS = "lookup/vendor_lookup"
 
 
+def bronze_rows(raw: DataFrame) -> DataFrame:
+    """Bronze rows and types, keeping every column.
+
+    Reports that read only named columns use this and skip the sparsity job:
+    the columns it could drop hold values kept rows never need (the numeric
+    columns of a kept row are all present).
+    """
+    require_columns(raw.columns, where="trip input")
+    return cleaning.cast_measures(cleaning.non_negative_rows(raw))
+
+
 def bronze_standard(raw: DataFrame) -> DataFrame:
     """Bronze rows: reject missing or negative numbers, narrow measures, drop sparse columns.
 
     Fails, naming every missing column, unless the required ingest columns exist.
     """
-    require_columns(raw.columns, where="trip input")
-    kept = cleaning.non_negative_rows(raw)
-    narrowed = cleaning.cast_measures(kept)
-    return cleaning.drop_sparse_columns(narrowed, threshold=0.5, rule="standard")
+    return cleaning.drop_sparse_columns(bronze_rows(raw), threshold=0.5, rule="standard")
 
 
 def silver_features(bronze: DataFrame) -> DataFrame:

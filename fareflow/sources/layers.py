@@ -64,11 +64,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def write_lookup_layout(df: DataFrame, path: str, key: str = "passenger_count", fmt: str = DEFAULT_FORMAT) -> None:
     """Store rows laid out by ``key`` so an equality lookup reads one folder.
 
-    Rows are clustered by key before the write, so each task writes few files
-    per key value. A filter ``key = v`` on the stored table becomes a
-    partition filter and skips every other value's files.
+    Rows are rebalanced by key before the write, so each task writes few files
+    per key value; adaptive execution splits the partition of a key holding a
+    large share of the rows over several tasks instead of one. A filter
+    ``key = v`` on the stored table becomes a partition filter and skips every
+    other value's files.
     """
-    clustered = df.repartition(F.col(key))
+    clustered = df.hint("rebalance", key)
     write_layer(clustered, path, fmt, partition_by=[key])
 
 

@@ -39,6 +39,8 @@ CASES = {
     "daily_avg_fare": R.DAILY_AVG_FARE,
     "zone_demand_profile": R.ZONE_DEMAND_PROFILE,
     "borough_flows": R.BOROUGH_FLOWS,
+    "zone_hourly_profile": R.ZONE_HOURLY_PROFILE,
+    "payment_mix_by_borough": R.PAYMENT_MIX_BY_BOROUGH,
     "silver_checks": R.SILVER_CHECKS,
     "bronze_strict": R.BRONZE_STRICT,
     "parquet_sink": R.BRONZE_STRICT,
