@@ -52,6 +52,11 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.trips(spark, data_dir)
 
 
+def _trips_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips for the wide, CPU-heavy profile aggregates, spread over all cores."""
+    return tables.spread(tables.trips(spark, data_dir))
+
+
 # ---- per-row features -------------------------------------------------------
 
 def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +158,11 @@ def clip_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.quantile_table(_trips(spark, data_dir), DOUBLE_COLUMNS, 0.05, 0.95, method="approx")
+    return outliers.quantile_table(_trips_for_profiles(spark, data_dir), DOUBLE_COLUMNS, 0.05, 0.95, method="approx")
 
 
 def quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.quantile_table(_trips(spark, data_dir), DOUBLE_COLUMNS, 0.05, 0.95, method="linear")
+    return outliers.quantile_table(_trips_for_profiles(spark, data_dir), DOUBLE_COLUMNS, 0.05, 0.95, method="linear")
 
 
 # ---- standard profile -------------------------------------------------------
@@ -448,11 +453,11 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.describe(_trips(spark, data_dir))
+    return profiling.describe(_trips_for_profiles(spark, data_dir))
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.summary(_trips(spark, data_dir))
+    return profiling.summary(_trips_for_profiles(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

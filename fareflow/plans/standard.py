@@ -152,17 +152,17 @@ def publish_standard(
     def read(layer: str) -> DataFrame:
         return layers.read_layer(spark, wh.path(layer), wh.fmt)
 
-    bronze = read(Warehouse.BRONZE)
     names = published_names(scenario)
-    sources = {
-        names["bronze"]: bronze,
-        names["silver"]: read(Warehouse.SILVER),
-        names["revenue"]: read(Warehouse.REVENUE),
-        names["enriched"]: marts.vendor_enrich(bronze, read(Warehouse.VENDORS)),
-    }
-    for table, df in sources.items():
-        relational.publish(df, target, table, mode="replace")
-    return published_counts(spark, target, list(sources))
+    stored = {names["bronze"]: Warehouse.BRONZE, names["silver"]: Warehouse.SILVER, names["revenue"]: Warehouse.REVENUE}
+    for table, layer in stored.items():
+        if isinstance(target, relational.CatalogTarget):
+            # The catalog can serve the stored layer itself; no copy is needed.
+            relational.register_layer(spark, target, table, wh.path(layer), wh.fmt)
+        else:
+            relational.publish(read(layer), target, table, mode="replace")
+    enriched = marts.vendor_enrich(read(Warehouse.BRONZE), read(Warehouse.VENDORS))
+    relational.publish(enriched, target, names["enriched"], mode="replace")
+    return published_counts(spark, target, [*stored, names["enriched"]])
 
 
 def published_counts(spark: SparkSession, target, tables: list[str]) -> DataFrame:

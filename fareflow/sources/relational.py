@@ -131,6 +131,14 @@ def write_catalog(df: DataFrame, target: CatalogTarget, table: str, mode: str =
         writer.mode("append").saveAsTable(name)
 
 
+def register_layer(spark: SparkSession, target: CatalogTarget, table: str, path: str, fmt: str = "parquet") -> None:
+    """Publish a stored layer to the catalog without copying it: the table is
+    (re)defined over the layer's files, replacing any earlier definition."""
+    name = target.qualified(table)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(f"{target.database}.{table}", path=path, source=fmt)
+
+
 def publish(df: DataFrame, target, table: str, mode: str = "replace", batch_size: int = BATCH_SIZE) -> None:
     """Write ``df`` as ``table`` to a :class:`JdbcTarget` or :class:`CatalogTarget`."""
     if isinstance(target, JdbcTarget):
