@@ -31,25 +31,28 @@ def numbered_copies(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
     Returns the frame and the data column names. Identical rows are
     interchangeable, so numbering them 1..m is exact whatever the input order.
+    Groups of up to ``EXPAND_CHUNK`` copies are expanded where they were
+    counted; larger groups are cut into chunks that are spread over all tasks
+    first (only those few aggregated rows move), so no task expands more than
+    one chunk of a hot row.
     """
     cols = df.columns
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__m"))
+    data = [F.col(f"`{c}`") for c in cols]
+    grouped = df.groupBy(*data).agg(F.count(F.lit(1)).alias("__m"))
     chunk = F.lit(EXPAND_CHUNK)
-    chunks = grouped.select(
-        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("__m") - 1) / chunk).cast("long"))).alias("__c")
+    small = grouped.filter(F.col("__m") <= chunk).select(
+        *data, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__m"))).alias("__copy")
     )
-    # Spread chunks of a hot group over all tasks before expanding them.
-    spread = chunks.repartition(F.col("__c"), F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
-    copies = spread.select(
-        *[F.col(f"`{c}`") for c in cols],
+    chunks = grouped.filter(F.col("__m") > chunk).select(
+        *data, "__m", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__m") - 1) / chunk))).alias("__c")
+    )
+    large = chunks.repartition(F.col("__c"), F.xxhash64(*data)).select(
+        *data,
         F.explode(
-            F.sequence(
-                F.col("__c") * chunk + 1,
-                F.least(F.col("__m"), (F.col("__c") + 1) * chunk),
-            )
+            F.sequence(F.col("__c") * chunk + 1, F.least(F.col("__m"), (F.col("__c") + 1) * chunk))
         ).alias("__copy"),
     )
-    return copies, cols
+    return small.unionByName(large), cols
 
 
 def _draw(cols: list[str], seed: int) -> Column:
@@ -65,53 +68,63 @@ def sample_fraction(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
     return copies.filter(_draw(cols, seed) < F.lit(float(fraction))).select(*[F.col(f"`{c}`") for c in cols])
 
 
-def sample_exact(df: DataFrame, fraction: float = 0.01, seed: int = 42, bucket_bits: int = 16) -> DataFrame:
+def sample_exact(
+    df: DataFrame, fraction: float = 0.01, seed: int = 42, bucket_bits: int = 16, final_rows: int = 100_000
+) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows, each row equally likely.
 
     The rows with the k smallest draws form a uniform k-subset. The cut-off is
     found without sorting everything: draws are counted in 2**bucket_bits
     buckets, the bucket holding the k-th draw is found from the bucket counts
     (a small result), and the search repeats inside that bucket until it holds
-    few rows; only those are sorted. Each pass is a scan of the checkpointed
-    draws, so the sampled table is never gathered in one task.
+    at most ``final_rows`` rows; only those are sorted. The first pass scans
+    all draws; the rows below the located range (about k) are checkpointed
+    and later passes scan only them, so the table is never gathered in one
+    task.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
     copies, cols = numbered_copies(df)
-    drawn = copies.select(*[F.col(f"`{c}`") for c in cols], _draw(cols, seed).alias("__u"))
-    drawn = drawn.checkpoint(eager=True)
-    n = drawn.count()
-    k = int(math.floor(fraction * n + 0.5))
     data_cols = [F.col(f"`{c}`") for c in cols]
-    if k <= 0:
-        return drawn.limit(0).select(*data_cols)
-    if k >= n:
-        return drawn.select(*data_cols)
+    drawn = copies.select(*data_cols, _draw(cols, seed).alias("__u"))
     u = F.col("__u")
-    lo, hi, top = 0.0, 1.0, True  # current search range [lo, hi), or [lo, 1] when top
-    below = 0  # rows with a draw under lo: all of them are selected
     buckets = 1 << bucket_bits
-    while True:
-        in_range = (u >= lo) if top else ((u >= lo) & (u < hi))
+
+    def locate(frame: DataFrame, lo: float, hi: float, top: bool, need: int):
+        """Bucket of [lo, hi) holding the need-th smallest draw, and rows below it."""
         width = (hi - lo) / buckets
+        in_range = (u >= lo) if top else ((u >= lo) & (u < hi))
         bucket = F.least(F.floor((u - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-        counts = drawn.filter(in_range).groupBy(bucket.alias("b")).count().orderBy("b").collect()
-        need, acc, chosen = k - below, 0, counts[-1]
+        counts = frame.filter(in_range).groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        acc = 0
         for row in counts:
             if acc + row["count"] >= need:
-                chosen = row
-                break
+                b = row["b"]
+                new_top = top and b == buckets - 1
+                new_hi = hi if b == buckets - 1 else lo + (b + 1) * width
+                return lo + b * width, new_hi, new_top, acc, row["count"]
             acc += row["count"]
-        b = chosen["b"]
-        new_lo = lo + b * width
-        new_top = top and b == buckets - 1
-        new_hi = hi if b == buckets - 1 else lo + (b + 1) * width
-        below += acc
-        if chosen["count"] <= 100_000 or not (lo < new_lo or new_hi < hi):
-            inside = (u >= new_lo) if new_top else ((u >= new_lo) & (u < new_hi))
-            picked = drawn.filter(inside).orderBy("__u", *data_cols).limit(need - acc)
-            return drawn.filter(u < new_lo).select(*data_cols).unionByName(picked.select(*data_cols))
-        lo, hi, top = new_lo, new_hi, new_top
+        raise ValueError("fewer rows than requested")
+
+    n = df.count()
+    k = int(math.floor(fraction * n + 0.5))
+    if k <= 0:
+        return df.limit(0)
+    if k >= n:
+        return df
+    # One pass over all draws finds a narrow range holding the cut-off; only
+    # the rows below its top (about k of them) are stored for the next passes.
+    lo, hi, top, below, inside = locate(drawn, 0.0, 1.0, True, k)
+    candidates = drawn.filter(u < hi) if not top else drawn
+    candidates = candidates.checkpoint(eager=True)
+    while inside > final_rows and (hi - lo) > 0:
+        new_lo, new_hi, new_top, acc, inside = locate(candidates, lo, hi, top, k - below)
+        if (new_lo, new_hi) == (lo, hi):
+            break
+        lo, hi, top, below = new_lo, new_hi, new_top, below + acc
+    edge = (u >= lo) if top else ((u >= lo) & (u < hi))
+    picked = candidates.filter(edge).orderBy("__u", *data_cols).limit(k - below)
+    return candidates.filter(u < lo).select(*data_cols).unionByName(picked.select(*data_cols))
 
 
 def preview(df: DataFrame, n: int = 20, first: str = "lpep_pickup_datetime") -> DataFrame:

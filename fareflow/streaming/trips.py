@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fareflow.functions.trip import trip_date
 from fareflow.operators import cleaning
@@ -102,8 +102,9 @@ def _changelog_writer(table: str):
 def latest_changes(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """The current value of every group: its change from the latest batch."""
     log = spark.read.parquet(table)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return log.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", BATCH_COLUMN)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
 def daily_counts_stream(

@@ -237,3 +237,20 @@ def test_plans_stay_in_the_jvm(spark, data_root):
     for name in ("hourly_traffic", "distance_fare_pairs", "text_ingest_report", "borough_flows"):
         plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_sample_exact_refines_the_cut_off(spark):
+    df = spark.createDataFrame([(i,) for i in range(5000)], "x int")
+    a = sampling.sample_exact(df, 0.3, 9, bucket_bits=2, final_rows=10)
+    b = sampling.sample_exact(df.repartition(4), 0.3, 9, bucket_bits=3, final_rows=50)
+    got = sorted(r[0] for r in a.collect())
+    assert len(got) == 1500 and len(set(got)) == 1500
+    assert got == sorted(r[0] for r in b.collect())
+
+
+def test_hot_row_groups_are_expanded_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "EXPAND_CHUNK", 7)
+    df = spark.createDataFrame([(1,)] * 40 + [(2,)] * 3 + [(3,)], "x int")
+    copies, _ = sampling.numbered_copies(df)
+    got = sorted((r["x"], r["__copy"]) for r in copies.collect())
+    assert got == sorted([(1, i) for i in range(1, 41)] + [(2, 1), (2, 2), (2, 3), (3, 1)])
