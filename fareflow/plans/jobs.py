@@ -342,9 +342,10 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exploration trips partitioned by passenger count; read them back."""
+    cleaned = _explore(spark, data_dir)
     path = f"{run_folder(spark, 'lookup')}/taxi_trips_by_passengers"
-    layers.write_lookup_layout(_explore(spark, data_dir), path, "passenger_count")
-    return layers.read_lookup_layout(spark, path)
+    layers.write_lookup_layout(cleaned, path, "passenger_count")
+    return layers.read_lookup_layout(spark, path).select(*cleaned.columns)
 
 
 def equality_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,12 +139,22 @@ def register_layer(spark: SparkSession, target: CatalogTarget, table: str, path:
     spark.catalog.createTable(f"{target.database}.{table}", path=path, source=fmt)
 
 
-def publish(df: DataFrame, target, table: str, mode: str = "replace", batch_size: int = BATCH_SIZE) -> None:
-    """Write ``df`` as ``table`` to a :class:`JdbcTarget` or :class:`CatalogTarget`."""
+def publish(
+    df: DataFrame,
+    target,
+    table: str,
+    mode: str = "replace",
+    batch_size: int = BATCH_SIZE,
+    id_column: str | None = None,
+) -> None:
+    """Write ``df`` as ``table`` to a :class:`JdbcTarget` or :class:`CatalogTarget`.
+
+    ``id_column`` adds a distinct 64-bit row id; without it no index column is written.
+    """
     if isinstance(target, JdbcTarget):
-        write_jdbc(df, target, table, mode, batch_size)
+        write_jdbc(df, target, table, mode, batch_size, id_column=id_column)
     elif isinstance(target, CatalogTarget):
-        write_catalog(df, target, table, mode)
+        write_catalog(with_row_id(df, id_column) if id_column else df, target, table, mode)
     else:
         raise TypeError(f"unsupported publish target {type(target).__name__}")
 

@@ -185,6 +185,9 @@ def test_catalog_publish_replace_then_append(spark, scratch):
     assert relational.read_published(spark, target, "load_twice").count() == 40
     with pytest.raises(relational.PublishError):
         relational.publish(df, target, "load_twice", mode="fail")
+    relational.publish(df, target, "with_ids", mode="replace", id_column="row_id")
+    ids = [r[0] for r in relational.read_published(spark, target, "with_ids").select("row_id").collect()]
+    assert len(ids) == 20 and len(set(ids)) == 20
 
 
 def test_jdbc_errors_raise_without_credentials(spark):
