@@ -15,6 +15,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fareflow.workspace import materialize
+
 # Rows of one identical-row group expanded by a single task.
 EXPAND_CHUNK = 1 << 20
 _TWO63 = float(2**63)
@@ -78,7 +80,7 @@ def sample_exact(
     buckets, the bucket holding the k-th draw is found from the bucket counts
     (a small result), and the search repeats inside that bucket until it holds
     at most ``final_rows`` rows; only those are sorted. The first pass scans
-    all draws; the rows below the located range (about k) are checkpointed
+    all draws; the rows below the located range (about k) are stored
     and later passes scan only them, so the table is never gathered in one
     task.
     """
@@ -116,7 +118,7 @@ def sample_exact(
     # the rows below its top (about k of them) are stored for the next passes.
     lo, hi, top, below, inside = locate(drawn, 0.0, 1.0, True, k)
     candidates = drawn.filter(u < hi) if not top else drawn
-    candidates = candidates.checkpoint(eager=True)
+    candidates = materialize(candidates, "sample-candidates")
     while inside > final_rows and (hi - lo) > 0:
         new_lo, new_hi, new_top, acc, inside = locate(candidates, lo, hi, top, k - below)
         if (new_lo, new_hi) == (lo, hi):

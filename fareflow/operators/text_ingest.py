@@ -70,11 +70,28 @@ def _judgment() -> tuple[dict[str, Column], Column, Column]:
     return typed, status, F.when(reason != "", reason)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Typed trip columns plus ``__status`` and ``reason`` for every line."""
+def _text_name(name: str) -> str:
+    return f"__text_{name}"
+
+
+def judge_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Typed trip columns plus ``__status`` and ``reason`` for every line.
+
+    ``keep_text`` also keeps each line's original fields (for quarantine), so
+    one pass of parsing serves both the accepted trips and the quarantine.
+    """
     typed, status, reason = _judgment()
+    text = [_raw(c).alias(_text_name(c)) for c in RAW_COLUMNS] if keep_text else []
     return _with_trimmed(lines).select(
-        _raw(TEXT_ID), _raw(TEXT_FILE), *typed.values(), status.alias(_STATUS), reason.alias("reason")
+        _raw(TEXT_ID), _raw(TEXT_FILE), *typed.values(), status.alias(_STATUS), reason.alias("reason"), *text
+    )
+
+
+def quarantine_of(judged: DataFrame) -> DataFrame:
+    """Quarantined lines of a ``judge_lines(..., keep_text=True)`` result:
+    ``row_id``, ``file_name``, the original text fields and the reason."""
+    return judged.filter(F.col(_STATUS) == QUARANTINED).select(
+        TEXT_ID, TEXT_FILE, *[F.col(_text_name(c)).alias(c) for c in RAW_COLUMNS], "reason"
     )
 
 

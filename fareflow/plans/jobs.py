@@ -29,7 +29,7 @@ from fareflow.plans import explore, standard, strict, tables
 from fareflow.schema import DOUBLE_COLUMNS, DROPOFF, PICKUP, REQUIRED_COLUMNS, missing_columns
 from fareflow.sources import layers, relational
 from fareflow.streaming import trips as streams
-from fareflow.workspace import run_folder
+from fareflow.workspace import materialize, run_folder
 
 JDBC_CONF = "spark.fareflow.jdbc"
 CLIP_RAW = ["fare_amount", "trip_distance"]
@@ -258,7 +258,7 @@ def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily silver counts, stored once so the models reuse them cheaply."""
-    return marts.daily_trips(_silver_rows(spark, data_dir)).checkpoint(eager=True)
+    return materialize(marts.daily_trips(_silver_rows(spark, data_dir)), "daily-series")
 
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def _explore(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, check, store as Parquet and publish as ``taxi_trips``; return the stored rows."""
     folder = run_folder(spark, "explore")
-    cleaned = _explore(spark, data_dir).checkpoint(eager=True)
+    cleaned = materialize(_explore(spark, data_dir), "explore-cleaned")
     quality.enforce(quality.feature_checks(cleaned))
     layers.write_parquet(cleaned, f"{folder}/taxi_trips")
     stored = layers.read_parquet(spark, f"{folder}/taxi_trips")
@@ -332,12 +332,19 @@ def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.top_zones(_explore(spark, data_dir), "PULocationID", 10)
 
 
+def _explore_stored(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The exploration trips' ``columns``, checkpointed for multi-pass reports
+    (bounds, then counts) so the cleaning runs once."""
+    return materialize(_explore(spark, data_dir).select(*columns), "explore-columns")
+
+
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.histogram(_explore(spark, data_dir), "avg_speed", 50)
+    return profiling.histogram(_explore_stored(spark, data_dir, ["avg_speed"]), "avg_speed", 50)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.box_stats(_explore(spark, data_dir), ["trip_distance", "fare_amount"])
+    columns = ["trip_distance", "fare_amount"]
+    return profiling.box_stats(_explore_stored(spark, data_dir, columns), columns)
 
 
 def lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +407,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'layer-sink')}/silver/taxi_raw"
-    rows = standard.silver_standard(_bronze(spark, data_dir)).checkpoint(eager=True)
+    rows = materialize(standard.silver_standard(_bronze(spark, data_dir)), "silver-rows")
     layers.write_layer(rows, path)
     layers.write_layer(rows, path)
     return layers.read_layer(spark, path)
@@ -424,7 +431,7 @@ def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "jdbc-load")
     target = publish_target(spark, folder)
-    revenue = revenue_metrics(spark, data_dir).checkpoint(eager=True)
+    revenue = materialize(revenue_metrics(spark, data_dir), "revenue")
     relational.publish(revenue, target, "gold_revenue", mode="replace", batch_size=relational.BATCH_SIZE)
     relational.publish(revenue, target, "gold_revenue", mode="append", batch_size=relational.BATCH_SIZE)
     return relational.read_published(spark, target, "gold_revenue")
@@ -486,10 +493,10 @@ def anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips from the text lines; quarantined lines are stored with a reason."""
-    lines = tables.text_lines(spark, data_dir)
+    judged = materialize(text_ingest.judge_lines(tables.text_lines(spark, data_dir), keep_text=True), "text-judged")
     quarantine = f"{run_folder(spark, 'text-ingest')}/quarantine"
-    layers.write_parquet(text_ingest.quarantined_lines(lines), quarantine)
-    return text_ingest.text_trip_ingest(lines)
+    layers.write_parquet(text_ingest.quarantine_of(judged), quarantine)
+    return text_ingest.accepted_trips(judged)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

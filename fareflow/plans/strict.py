@@ -12,6 +12,7 @@ from fareflow.operators import cleaning, features, marts, outliers, quality
 from fareflow.plans.standard import published_counts
 from fareflow.schema import DROPOFF, EHAIL_FEE, PICKUP, require_columns
 from fareflow.sources import layers, relational
+from fareflow.workspace import materialize
 
 DURATION = "trip_duration_min"
 
@@ -69,8 +70,7 @@ def run_bronze(raw: DataFrame, out: StrictOutputs) -> None:
 
 def run_silver(spark: SparkSession, out: StrictOutputs) -> DataFrame:
     """Build silver from the stored bronze, check it, store it; return the stored rows."""
-    silver = silver_strict(layers.read_parquet(spark, out.bronze))
-    silver = silver.checkpoint(eager=True)
+    silver = materialize(silver_strict(layers.read_parquet(spark, out.bronze)), "silver-strict-staged")
     quality.enforce(quality.silver_checks(silver))
     layers.write_parquet(silver, out.silver)
     return layers.read_parquet(spark, out.silver)

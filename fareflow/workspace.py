@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,3 +46,17 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/fareflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` to a new Parquet folder under the shared root and read it back.
+
+    Cuts the lineage (later steps and recovery from a lost executor start from
+    the stored rows) without carrying the original plan along, unlike
+    ``DataFrame.checkpoint``, whose relation keeps the plan's inferred
+    constraints — costly to derive for wide projections of parsed text.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

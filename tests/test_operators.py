@@ -257,3 +257,27 @@ def test_hot_row_groups_are_expanded_in_chunks(spark, monkeypatch):
     copies, _ = sampling.numbered_copies(df)
     got = sorted((r["x"], r["__copy"]) for r in copies.collect())
     assert got == sorted([(1, i) for i in range(1, 41)] + [(2, 1), (2, 2), (2, 3), (3, 1)])
+
+
+def test_quarantine_keeps_text_and_reason(spark):
+    from fareflow.operators import text_ingest
+    from fareflow.schema import RAW_COLUMNS
+
+    base = {c: "1" for c in RAW_COLUMNS}
+    base.update(lpep_pickup_datetime="2019-10-01 07:44:42", lpep_dropoff_datetime="2019-10-01 08:00:00",
+                store_and_fwd_flag="n", ehail_fee="")
+    # Made-up landing lines: a good one, a junk number, a full-width flag and a header.
+    bad_number = dict(base, trip_distance="1,234.50")
+    wide_flag = dict(base, store_and_fwd_flag="Ｎ")
+    header = {c: c for c in RAW_COLUMNS}
+    rows = [(i, "f.csv", *[r[c] for c in RAW_COLUMNS]) for i, r in enumerate([base, bad_number, wide_flag, header])]
+    lines = spark.createDataFrame(rows, ["row_id", "file_name", *RAW_COLUMNS])
+    judged = text_ingest.judge_lines(lines, keep_text=True)
+    accepted = text_ingest.accepted_trips(judged).collect()
+    assert [r["row_id"] for r in accepted] == [0] and accepted[0]["store_and_fwd_flag"] == "N"
+    q = {r["row_id"]: r for r in text_ingest.quarantine_of(judged).collect()}
+    assert set(q) == {1, 2}
+    assert q[1]["trip_distance"] == "1,234.50" and "trip_distance" in q[1]["reason"]
+    assert "store_and_fwd_flag" in q[2]["reason"]
+    report = text_ingest.ingest_report(text_ingest.judge_lines(lines)).first()
+    assert (report["lines"], report["accepted"], report["quarantined"], report["headers"]) == (4, 1, 2, 1)
