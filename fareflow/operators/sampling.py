@@ -92,12 +92,15 @@ def sample_exact(
     u = F.col("__u")
     buckets = 1 << bucket_bits
 
-    def locate(frame: DataFrame, lo: float, hi: float, top: bool, need: int):
-        """Bucket of [lo, hi) holding the need-th smallest draw, and rows below it."""
+    def bucket_counts(frame: DataFrame, lo: float, hi: float, top: bool) -> list:
         width = (hi - lo) / buckets
         in_range = (u >= lo) if top else ((u >= lo) & (u < hi))
         bucket = F.least(F.floor((u - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-        counts = frame.filter(in_range).groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        return frame.filter(in_range).groupBy(bucket.alias("b")).count().orderBy("b").collect()
+
+    def locate(counts: list, lo: float, hi: float, top: bool, need: int):
+        """Bucket of [lo, hi) holding the need-th smallest draw, and rows below it."""
+        width = (hi - lo) / buckets
         acc = 0
         for row in counts:
             if acc + row["count"] >= need:
@@ -108,19 +111,22 @@ def sample_exact(
             acc += row["count"]
         raise ValueError("fewer rows than requested")
 
-    n = df.count()
+    # The first pass counts every draw, which also gives the row count n.
+    first = bucket_counts(drawn, 0.0, 1.0, True)
+    n = sum(r["count"] for r in first)
     k = int(math.floor(fraction * n + 0.5))
     if k <= 0:
         return df.limit(0)
     if k >= n:
         return df
-    # One pass over all draws finds a narrow range holding the cut-off; only
-    # the rows below its top (about k of them) are stored for the next passes.
-    lo, hi, top, below, inside = locate(drawn, 0.0, 1.0, True, k)
+    # The first pass located a narrow range holding the cut-off; only the
+    # rows below its top (about k of them) are stored for the next passes.
+    lo, hi, top, below, inside = locate(first, 0.0, 1.0, True, k)
     candidates = drawn.filter(u < hi) if not top else drawn
     candidates = materialize(candidates, "sample-candidates")
     while inside > final_rows and (hi - lo) > 0:
-        new_lo, new_hi, new_top, acc, inside = locate(candidates, lo, hi, top, k - below)
+        counts = bucket_counts(candidates, lo, hi, top)
+        new_lo, new_hi, new_top, acc, inside = locate(counts, lo, hi, top, k - below)
         if (new_lo, new_hi) == (lo, hi):
             break
         lo, hi, top, below = new_lo, new_hi, new_top, below + acc

@@ -298,13 +298,14 @@ def _explore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_explore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, check, store as Parquet and publish as ``taxi_trips``; return the stored rows."""
+    """Clean and store as Parquet, check the stored rows (raising before
+    anything is published), publish them as ``taxi_trips``; return them."""
     folder = run_folder(spark, "explore")
-    cleaned = materialize(_explore(spark, data_dir), "explore-cleaned")
-    quality.enforce(quality.feature_checks(cleaned))
-    layers.write_parquet(cleaned, f"{folder}/taxi_trips")
-    stored = layers.read_parquet(spark, f"{folder}/taxi_trips")
-    relational.publish(stored, publish_target(spark, folder), "taxi_trips", mode="replace")
+    output = f"{folder}/taxi_trips"
+    layers.write_parquet(_explore(spark, data_dir), output)
+    stored = layers.read_parquet(spark, output)
+    quality.enforce(quality.feature_checks(stored))
+    relational.publish_stored(spark, publish_target(spark, folder), "taxi_trips", output)
     return stored
 
 

@@ -81,7 +81,6 @@ def publish_strict(spark: SparkSession, raw: DataFrame, out: StrictOutputs, targ
     ``gold_daily_trips`` in batches of 10,000 rows; report their row counts."""
     run_bronze(raw, out)
     silver = run_silver(spark, out)
-    tables = {"silver_taxi_trips": silver, "gold_daily_trips": daily_gold(silver)}
-    for name, df in tables.items():
-        relational.publish(df, target, name, mode="replace", batch_size=relational.BATCH_SIZE)
-    return published_counts(spark, target, list(tables))
+    relational.publish_stored(spark, target, "silver_taxi_trips", out.silver)
+    relational.publish(daily_gold(silver), target, "gold_daily_trips", mode="replace", batch_size=relational.BATCH_SIZE)
+    return published_counts(spark, target, ["silver_taxi_trips", "gold_daily_trips"])

@@ -139,6 +139,14 @@ def register_layer(spark: SparkSession, target: CatalogTarget, table: str, path:
     spark.catalog.createTable(f"{target.database}.{table}", path=path, source=fmt)
 
 
+def publish_stored(spark: SparkSession, target, table: str, path: str, fmt: str = "parquet") -> None:
+    """Publish a stored table: registered in place for the catalog, copied to a database."""
+    if isinstance(target, CatalogTarget):
+        register_layer(spark, target, table, path, fmt)
+    else:
+        publish(spark.read.format(fmt).load(path), target, table, mode="replace")
+
+
 def publish(
     df: DataFrame,
     target,
