@@ -60,108 +60,132 @@ def _trips_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- per-row features -------------------------------------------------------
 
 def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup, dropoff and duration in fractional minutes."""
     return _trips(spark, data_dir).select(PICKUP, DROPOFF, X.trip_minutes().alias("trip_duration"))
 
 
 def pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup and its wall-clock hour."""
     return _trips(spark, data_dir).select(PICKUP, X.pickup_hour().alias("hour"))
 
 
 def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup and its weekday as Mon..Sun."""
     return _trips(spark, data_dir).select(PICKUP, X.weekday_name().alias("day_of_week"))
 
 
 def weekday_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup and its weekday as Monday 0 .. Sunday 6."""
     return _trips(spark, data_dir).select(PICKUP, X.weekday_index().alias("day_of_week"))
 
 
 def weekend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup with a Saturday/Sunday flag as integer and boolean."""
     return _trips(spark, data_dir).select(
         PICKUP, X.weekend_int().alias("weekend"), X.is_weekend().alias("is_weekend")
     )
 
 
 def speed_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance per hour of every trip (0 without a positive duration)."""
     df = features.with_trip_duration(_trips(spark, data_dir))
     return features.with_speed_per_hour(df).select("trip_distance", "trip_duration", "avg_speed_kmh")
 
 
 def speed_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance per minute of every trip (NULL without a positive duration)."""
     df = features.with_trip_duration(_trips(spark, data_dir))
     return features.with_speed_per_minute(df).select("trip_distance", "trip_duration", "avg_speed")
 
 
 def co2_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated CO2 of every trip: distance times the standard factor."""
     return features.with_co2(_trips(spark, data_dir)).select("trip_distance", "co2_emissions_kg")
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup year and calendar date of every trip."""
     return features.with_date_parts(_trips(spark, data_dir)).select(PICKUP, "pickup_year", "trip_date")
 
 
 # ---- row and column rules ---------------------------------------------------
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips with their eight measures narrowed to 32-bit float."""
     return cleaning.cast_measures(_trips(spark, data_dir))
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips without their mostly empty columns."""
     return cleaning.drop_sparse_columns(_trips(spark, data_dir), 0.5, "standard")
 
 
 def non_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose numeric fields are all present and not negative."""
     return cleaning.non_negative_rows(_trips(spark, data_dir))
 
 
 def business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips passing the amount, distance, passenger, rate and payment rules."""
     return cleaning.business_rules(_trips(spark, data_dir))
 
 
 def surcharge_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose improvement surcharge fits their pickup year."""
     return cleaning.surcharge_era(_trips(spark, data_dir))
 
 
 def positive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose dropoff comes after their pickup."""
     return cleaning.positive_duration(_trips(spark, data_dir))
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete raw trips: no missing value once the e-hail fee is gone."""
     return cleaning.drop_null_rows(_trips(spark, data_dir))
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips without the always-empty e-hail fee."""
     return cleaning.drop_columns(_trips(spark, data_dir))
 
 
 # ---- sampling and preview ---------------------------------------------------
 
 def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of the raw trips."""
     return sampling.sample_fraction(_trips(spark, data_dir), 0.01, 42)
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of exactly 1% of the raw trips."""
     return sampling.sample_exact(_trips(spark, data_dir), 0.01, 42)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 raw trips by pickup time (then every other column)."""
     return sampling.preview(_trips(spark, data_dir), 20)
 
 
 # ---- quantiles and clipping -------------------------------------------------
 
 def clip_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with fare and distance clipped to approximate 5%/95% quantiles."""
     return outliers.clip(_trips(spark, data_dir), CLIP_RAW, 0.05, 0.95, method="approx")
 
 
 def clip_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with fare and distance clipped to exact 5%/95% quantiles."""
     return outliers.clip(_trips(spark, data_dir), CLIP_RAW, 0.05, 0.95, method="linear")
 
 
 def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5% and 95% quantiles of each money and distance column."""
     return outliers.quantile_table(_trips_for_profiles(spark, data_dir), DOUBLE_COLUMNS, 0.05, 0.95, method="approx")
 
 
 def quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated 5% and 95% quantiles of each money and distance column."""
     return outliers.quantile_table(_trips_for_profiles(spark, data_dir), DOUBLE_COLUMNS, 0.05, 0.95, method="linear")
 
 
@@ -200,18 +224,22 @@ def gold_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed, mean clipped duration and trips per hour of the week."""
     return marts.hourly_traffic(_silver(spark, data_dir))
 
 
 def revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, mean clipped fare and CO2 per weekday and payment type."""
     return marts.revenue_metrics(_silver(spark, data_dir))
 
 
 def vendor_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze trips with their vendor name."""
     return marts.vendor_enrich(_bronze(spark, data_dir), marts.vendor_lookup(spark))
 
 
 def publish_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the standard layers and publish four tables; report row counts."""
     folder = run_folder(spark, "publish-standard")
     wh = standard.Warehouse(f"{folder}/layers")
     return standard.publish_standard(
@@ -225,34 +253,42 @@ def _silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date: the daily demand series."""
     return marts.daily_trips(_silver_rows(spark, data_dir))
 
 
 def daily_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips with a seven-row trailing mean."""
     return marts.moving_average(marts.daily_trips(_silver_rows(spark, data_dir)))
 
 
 def daily_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total amount and trips per pickup date."""
     return marts.daily_avg_fare(_silver_rows(spark, data_dir))
 
 
 def zone_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean speed per pickup zone, with borough and zone name."""
     return marts.zone_demand_profile(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance per pickup and dropoff borough."""
     return marts.borough_flows(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
 
 
 def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean speed per pickup zone and hour of the week."""
     return marts.zone_hourly_profile(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
 
 
 def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card, cash and other payment shares per pickup borough and weekday."""
     return marts.payment_mix_by_borough(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows breaking each silver guarantee."""
     return quality.silver_checks(_silver(spark, data_dir))
 
 
@@ -262,10 +298,12 @@ def _daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips on each of the next seven days."""
     return forecast.daily_demand_forecast(_daily_series(spark, data_dir))
 
 
 def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test scores of the forecasting methods on the last two weeks."""
     return forecast.forecast_evaluation(_daily_series(spark, data_dir))
 
 
@@ -279,12 +317,14 @@ def bronze_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build strict bronze, then checked strict silver; return the stored silver rows."""
     out = strict.StrictOutputs(run_folder(spark, "strict"))
     strict.run_bronze(_trips(spark, data_dir), out)
     return strict.run_silver(spark, out)
 
 
 def publish_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the strict profile and publish silver trips and daily gold; report row counts."""
     folder = run_folder(spark, "publish-strict")
     return strict.publish_strict(
         spark, _trips(spark, data_dir), strict.StrictOutputs(folder), publish_target(spark, folder)
@@ -310,26 +350,32 @@ def clean_explore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete, rule-abiding trips with features and approximate clipping."""
     return explore.clean_complete_rows(_trips(spark, data_dir))
 
 
 def distance_fare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance and fare of the exploration trips."""
     return _explore(spark, data_dir).select("trip_distance", "fare_amount")
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploration trips per pickup hour."""
     return marts.count_by(_explore(spark, data_dir), "hour")
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploration trips per weekday index."""
     return marts.count_by(_explore(spark, data_dir), "day_of_week")
 
 
 def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-minute speed of exploration trips per pickup hour."""
     return marts.mean_by(_explore(spark, data_dir), "hour", "avg_speed", "mean_speed")
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of the exploration trips."""
     return marts.top_zones(_explore(spark, data_dir), "PULocationID", 10)
 
 
@@ -340,10 +386,12 @@ def _explore_stored(spark: SparkSession, data_dir: str, columns: list[str]) -> D
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of exploration-trip speed, empty bins included."""
     return profiling.histogram(_explore_stored(spark, data_dir, ["avg_speed"]), "avg_speed", 50)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of exploration distance and fare."""
     columns = ["trip_distance", "fare_amount"]
     return profiling.box_stats(_explore_stored(spark, data_dir, columns), columns)
 
@@ -393,6 +441,7 @@ def marts_sql(target, table: str) -> str:
 # ---- stored layers and relational sinks -------------------------------------
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict bronze rows written twice to one new Parquet folder, read back."""
     path = f"{run_folder(spark, 'parquet-sink')}/nested/bronze_strict"
     rows = strict.bronze_strict(_trips(spark, data_dir))
     layers.write_parquet(rows, path)
@@ -401,12 +450,14 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored strict bronze output, read back."""
     out = strict.StrictOutputs(run_folder(spark, "strict"))
     strict.run_bronze(_trips(spark, data_dir), out)
     return layers.read_parquet(spark, out.bronze)
 
 
 def layer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows written twice to one layer path, read back."""
     path = f"{run_folder(spark, 'layer-sink')}/silver/taxi_raw"
     rows = materialize(standard.silver_standard(_bronze(spark, data_dir)), "silver-rows")
     layers.write_layer(rows, path)
@@ -415,6 +466,7 @@ def layer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze layer after two builds at one path, read back."""
     wh = standard.Warehouse(run_folder(spark, "standard"))
     raw = _trips(spark, data_dir)
     standard.run_bronze(raw, wh)
@@ -423,6 +475,7 @@ def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor-enriched bronze published as a table, read back."""
     folder = run_folder(spark, "jdbc-sink")
     target = publish_target(spark, folder)
     relational.publish(vendor_enrich(spark, data_dir), target, "bronze_rev_lookup", mode="replace")
@@ -430,6 +483,7 @@ def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rows published, appended once more, and read back."""
     folder = run_folder(spark, "jdbc-load")
     target = publish_target(spark, folder)
     revenue = materialize(revenue_metrics(spark, data_dir), "revenue")
@@ -449,6 +503,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and column positions, names and types of each input table."""
     return profiling.table_shape(_inputs(spark, data_dir))
 
 
@@ -462,31 +517,38 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric trip column."""
     return profiling.describe(_trips_for_profiles(spark, data_dir))
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The describe statistics plus exact quartiles."""
     return profiling.summary(_trips_for_profiles(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: missing values per raw trip column."""
     return profiling.null_counts(_trips(spark, data_dir))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per raw trip column."""
     return profiling.missing_report(_trips(spark, data_dir))
 
 
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing-value report, highest share first."""
     return profiling.ordered_report(profiling.missing_report(_trips(spark, data_dir)))
 
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips breaking each feature guarantee."""
     df = features.with_speed_per_minute(features.with_trip_duration(_trips(spark, data_dir)))
     return quality.feature_checks(df)
 
 
 def anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips showing each kind of anomaly."""
     return quality.anomaly_audit(_trips(spark, data_dir), 100.0, 1440.0)
 
 
@@ -501,10 +563,12 @@ def text_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing line's pickup and dropoff parsed from text."""
     return text_ingest.parse_timestamps(tables.text_lines(spark, data_dir))
 
 
 def text_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: lines accepted, quarantined and skipped as headers."""
     return text_ingest.ingest_report(text_ingest.judge_lines(tables.text_lines(spark, data_dir)))
 
 
@@ -515,6 +579,7 @@ def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze layer built by streaming the trip files, read back."""
     folder = run_folder(spark, "stream-bronze")
     paths = streams.StreamPaths(f"{folder}/bronze", f"{folder}/_checkpoint")
     streams.ingest_bronze(_stream_source(spark, data_dir), paths)
@@ -522,6 +587,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips kept current by a stream over the trip files."""
     folder = run_folder(spark, "stream-daily")
     paths = streams.StreamPaths(f"{folder}/daily_trips", f"{folder}/_checkpoint")
     streams.daily_counts_stream(_stream_source(spark, data_dir), paths)
@@ -529,6 +595,7 @@ def daily_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_trip_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup hour kept current by a stream."""
     folder = run_folder(spark, "stream-hourly")
     paths = streams.StreamPaths(f"{folder}/hourly_trips", f"{folder}/_checkpoint")
     streams.hourly_counts_stream(_stream_source(spark, data_dir), paths)
