@@ -281,3 +281,16 @@ def test_quarantine_keeps_text_and_reason(spark):
     assert "store_and_fwd_flag" in q[2]["reason"]
     report = text_ingest.ingest_report(text_ingest.judge_lines(lines)).first()
     assert (report["lines"], report["accepted"], report["quarantined"], report["headers"]) == (4, 1, 2, 1)
+
+
+def test_table_shape_and_required_columns(spark, data_root):
+    from fareflow.plans import jobs
+
+    shape = jobs.table_shape(spark, f"{data_root}/sf0.001").collect()
+    trips = sorted((r["position"], r["column_name"], r["data_type"]) for r in shape if r["table_name"] == "trip_records")
+    assert trips[0] == (1, "VendorID", "int") and trips[1] == (2, "lpep_pickup_datetime", "timestamp_ntz")
+    assert len(trips) == 20 and {r["table_rows"] for r in shape if r["table_name"] == "taxi_zones"} == {265}
+    present = {(r["table_name"], r["column_name"]): r["present"] for r in jobs.required_columns(spark, f"{data_root}/sf0.001").collect()}
+    assert len(present) == 12
+    assert all(present[("trip_records", c)] for c in ("VendorID", "fare_amount"))
+    assert not any(v for (t, _), v in present.items() if t == "taxi_zones")
