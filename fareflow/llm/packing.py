@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareflow.llm.textblocks import blocks
+from fareflow.llm.bpe import WordCache, byte_letters
 from fareflow.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -27,30 +27,46 @@ END_OF_TEXT = 1
 OPEN_SEQUENCES = 65_536
 #: Tokens packed by one task. A task leaves at most a few sequences half empty.
 TASK_TOKENS = 100_000_000
-CACHED_WORDS = 400_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Ids by a tokenizer that drops white space, so that words can be coded once and kept."""
+    """Ids by a byte-level tokenizer that drops white space and case.
+
+    Words are coded on their own and kept. Plain words, by far the most, skip
+    the tokenizer's normalizing and splitting, which leave them as they are.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.letters = "".join(byte_letters()[b] for b in range(256))
+        self.stops = {c: self._any(c) for c in ".,"}
+        self.plain = WordCache(self._plain)
+        self.words = WordCache(self._word)
+
+    def _any(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _plain(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if not word:
+            return b""
+        stop = self.stops.get(word[-1], b"")
+        stem = word[:-1] if stop else word
+        if stem.isalpha() and max(stem) < "\u0100":
+            return self.plain[stem.lower()] + stop
+        return self._any(word)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list(set().union(*words).difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -71,12 +87,11 @@ def pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> Dat
         for batch in batches:
             rows: list[tuple] = []
             names = batch.column(0).to_pylist()
-            for first, block in blocks(batch.column(1).cast(pa.binary()).to_pylist()):
-                for i, ids in enumerate(tokenizer.encode([t.decode() for t in block])):
-                    ids = memoryview(ids + end)
-                    for k, at in enumerate(range(0, len(ids), 4 * size)):
-                        part = ids[at : at + 4 * size]
-                        rows.append((names[first + i], k, at // 4, len(part) // 4, zlib.crc32(part)))
+            for name, text in zip(names, batch.column(1)):
+                ids = memoryview(tokenizer.encode(text.as_py() or "") + end)
+                for k, at in enumerate(range(0, len(ids), 4 * size)):
+                    part = ids[at : at + 4 * size]
+                    rows.append((name, k, at // 4, len(part) // 4, zlib.crc32(part)))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             if rows:
                 yield pa.RecordBatch.from_arrays(
