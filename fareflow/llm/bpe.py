@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 #: Unicode's white space, and runs of text that no token crosses.
 _WHITE = r"\t-\r \x85\xa0  -     　"
@@ -98,6 +98,7 @@ class PrefixEncoder:
         self.splits = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words = ByteLevel(add_prefix_space=False)
         self.allowed: dict[int, bool] = {}
+        self.known = WordCache(lambda word: array("I", self.word_ids(word)).tobytes())
         self.cache = WordCache(self._run)
 
     def compatible(self, left: int, right: int) -> bool:
@@ -158,10 +159,7 @@ class PrefixEncoder:
                 words[0] = words[0].replace(" ", self.letters[32])
         else:
             words = [word for word, _ in self.words.pre_tokenize_str(run)]
-        ids = array("I")
-        for word in words:
-            ids.extend(self.word_ids(word))
-        return ids.tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
