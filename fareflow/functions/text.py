@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+# All patterns end with \z, as $ also matches before a final line break.
 # Accepted numeric text: optionally signed digits; optionally signed decimal
 # with an optional exponent.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Accepted timestamp layouts: yyyy-MM-dd HH:mm:ss, the same with a T, and
 # MM/dd/yyyy hh:mm:ss AM|PM.
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-US_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+ISO_PATTERN = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+US_PATTERN = r"^([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9]) (AM|PM)\z"
 FLAG_VALUES = ("Y", "N")
 
 

@@ -36,11 +36,11 @@ def drop_columns(df: DataFrame, names: Sequence[str] = (EHAIL_FEE,), strict: boo
 
 
 def missing_shares(df: DataFrame) -> DataFrame:
-    """One row: for every column, the share of rows that are NULL (or NaN)."""
+    """One row: for every column, the share of rows that are NULL (or NaN); NULL without rows."""
     total = F.count(F.lit(1))
     return df.agg(
         *[
-            (F.count_if(is_missing(f.name, f.dataType)) / total).alias(f.name)
+            F.try_divide(F.count_if(is_missing(f.name, f.dataType)), total).alias(f.name)
             for f in df.schema.fields
         ]
     )
@@ -96,17 +96,17 @@ def non_negative_rows(df: DataFrame, exclude: Sequence[str] = (EHAIL_FEE,)) -> D
 
 
 def business_rules_condition() -> Column:
-    def ok(c: Column) -> Column:
-        return holds(c)
-
+    """NULL or false for a row that fails: a filter on it reaches the scan."""
     amount = F.col("total_amount")
     distance = F.col("trip_distance")
     return (
-        ok((amount > 5) & ~F.isnan(amount))
-        & ok((distance > 0) & ~F.isnan(distance))
-        & ok(F.col("passenger_count") > 0)
-        & ok(~F.col("RatecodeID").isin(3, 4))
-        & ok(~F.col("payment_type").isin(4, 5))
+        (amount > 5)
+        & ~F.isnan(amount)
+        & (distance > 0)
+        & ~F.isnan(distance)
+        & (F.col("passenger_count") > 0)
+        & ~F.col("RatecodeID").isin(3, 4)
+        & ~F.col("payment_type").isin(4, 5)
     )
 
 

@@ -98,7 +98,10 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def missing_report(df: DataFrame) -> DataFrame:
-    """``(column_name, missing_ratio)``: missing share rounded half up to 4 places, float."""
+    """``(column_name, missing_ratio)``: missing share rounded half up to 4 places, float.
+
+    A table without rows misses nothing: 0.
+    """
     total = F.count(F.lit(1))
     wide = df.agg(
         *[
@@ -112,7 +115,11 @@ def missing_report(df: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.round(
-                    (F.col(f"m{i}").cast("decimal(38,0)") / F.col("__n").cast("decimal(38,0)")), 4
+                    F.coalesce(
+                        F.try_divide(F.col(f"m{i}").cast("decimal(38,0)"), F.col("__n").cast("decimal(38,0)")),
+                        F.lit(0),
+                    ),
+                    4,
                 ).cast("float").alias("missing_ratio"),
             )
             for i, f in enumerate(df.schema.fields)

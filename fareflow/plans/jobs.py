@@ -20,6 +20,7 @@ from fareflow.operators import (
     forecast,
     marts,
     outliers,
+    planning,
     profiling,
     quality,
     sampling,
@@ -287,6 +288,40 @@ def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.payment_mix_by_borough(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
 
 
+def dropoff_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per dropoff zone and hour of day."""
+    return planning.dropoff_zone_demand(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def trip_duration_by_borough_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile trip minutes per pickup and dropoff borough."""
+    return planning.trip_duration_by_borough_pair(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips that cleaning rejects, with the reason; report them per borough."""
+    trips = _trips(spark, data_dir)
+    judged = trips.withColumn("outcome", planning.rejection_outcome(trips))
+    judged.where("outcome != 'kept'").write.parquet(run_folder(spark, "rejected-trips"))
+    return planning.rejection_report(judged, tables.zones(spark, data_dir))
+
+
+def season_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's trips and mean revenue per borough against the year before."""
+    history = tables.load(spark, data_dir, tables.HISTORY)
+    return planning.season_comparison(_silver_rows(spark, data_dir), history, tables.zones(spark, data_dir))
+
+
+def zone_driver_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips ending against trips starting, per zone and hour of the week."""
+    return planning.zone_driver_balance(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def carbon_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, CO2 and speed per month and pickup borough."""
+    return planning.carbon_report(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows breaking each silver guarantee."""
     return quality.silver_checks(_silver(spark, data_dir))

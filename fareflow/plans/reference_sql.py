@@ -160,6 +160,64 @@ SELECT z.Borough AS pickup_borough, strftime(s.{P}, '%a') AS day_of_week, count(
 FROM ({SILVER_ROWS}) AS s LEFT JOIN taxi_zones AS z ON s.PULocationID = z.LocationID
 GROUP BY 1, 2
 """
+DROPOFF_ZONE_DEMAND = f"""
+SELECT s.DOLocationID, CAST(hour(s.{D}) AS INTEGER) AS hour, any_value(z.Borough) AS Borough, any_value(z.Zone) AS Zone,
+  count(*) AS trips, sum(CAST(s.total_amount AS DOUBLE)) AS total_revenue
+FROM ({SILVER_ROWS}) AS s LEFT JOIN taxi_zones AS z ON s.DOLocationID = z.LocationID
+GROUP BY 1, 2
+"""
+TRIP_DURATION_BY_BOROUGH_PAIR = f"""
+SELECT pz.Borough AS pickup_borough, dz.Borough AS dropoff_borough, count(*) AS trips,
+  quantile_cont({MINUTES}, 0.5) AS median_min, quantile_cont({MINUTES}, 0.9) AS p90_min
+FROM ({SILVER_ROWS}) AS s
+LEFT JOIN taxi_zones AS pz ON s.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones AS dz ON s.DOLocationID = dz.LocationID
+WHERE {MINUTES} > 0 GROUP BY 1, 2
+"""
+REJECTED_TRIPS = f"""
+WITH judged AS (
+  SELECT z.Borough, total_amount, CASE
+    WHEN NOT ({" AND ".join(_present(c) for c in NUMERIC_COLUMNS)}) THEN 'missing_number'
+    WHEN NOT ({NON_NEGATIVE}) THEN 'negative_number'
+    WHEN total_amount <= 5 THEN 'low_total' WHEN trip_distance = 0 THEN 'no_distance'
+    WHEN passenger_count = 0 THEN 'no_passengers' WHEN RatecodeID IN (3, 4) THEN 'rate_code'
+    WHEN payment_type IN (4, 5) THEN 'payment_type' ELSE 'kept' END AS outcome
+  FROM trip_records LEFT JOIN taxi_zones AS z ON PULocationID = LocationID)
+SELECT Borough, outcome, count(*) AS trips, sum(total_amount) FILTER (WHERE NOT isnan(total_amount)) AS revenue,
+  count(*) / sum(count(*)) OVER (PARTITION BY Borough) AS share
+FROM judged GROUP BY Borough, outcome
+"""
+SEASON_COMPARISON = f"""
+WITH days AS (
+  SELECT CAST({P} AS DATE) AS d, PULocationID, 1 AS n, CAST(total_amount AS DOUBLE) AS r FROM ({SILVER_ROWS})
+  WHERE CAST({P} AS DATE) BETWEEN DATE '2019-10-01' AND DATE '2019-12-31'
+  UNION ALL SELECT trip_date, PULocationID, trips, revenue FROM demand_history),
+months AS (
+  SELECT CAST(date_trunc('month', d) AS DATE) AS month, Borough, CAST(sum(n) AS BIGINT) AS trips,
+    sum(r) / nullif(sum(n) FILTER (WHERE r IS NOT NULL), 0) AS avg_revenue
+  FROM days LEFT JOIN taxi_zones ON PULocationID = LocationID GROUP BY 1, 2)
+SELECT m.month, m.Borough, m.trips, m.avg_revenue, y.trips AS trips_year_ago,
+  100.0 * (m.trips - y.trips) / nullif(y.trips, 0) AS change_pct
+FROM months AS m LEFT JOIN months AS y
+  ON m.month = y.month + INTERVAL 12 MONTH AND m.Borough IS NOT DISTINCT FROM y.Borough
+"""
+ZONE_DRIVER_BALANCE = f"""
+WITH s AS ({SILVER_ROWS}), moves AS (
+  SELECT PULocationID AS id, {P} AS t, 1 AS s, 0 AS e FROM s UNION ALL SELECT DOLocationID, {D}, 0, 1 FROM s)
+SELECT id AS LocationID, strftime(t, '%a') AS day_of_week, CAST(hour(t) AS INTEGER) AS hour,
+  any_value(Borough) AS Borough, any_value(Zone) AS Zone,
+  CAST(sum(s) AS BIGINT) AS starts, CAST(sum(e) AS BIGINT) AS ends, CAST(sum(e) - sum(s) AS BIGINT) AS balance
+FROM moves LEFT JOIN taxi_zones ON id = LocationID WHERE t IS NOT NULL GROUP BY 1, 2, 3
+"""
+CARBON_REPORT = f"""
+WITH s AS (SELECT *, {MINUTES} AS m, CAST(trip_distance AS DOUBLE) AS d FROM ({SILVER_ROWS}))
+SELECT CAST(date_trunc('month', {P}) AS DATE) AS month, Borough, count(*) FILTER (WHERE d <= 100) AS trips,
+  count(*) FILTER (WHERE d > 100) AS left_out, coalesce(sum(d) FILTER (WHERE d <= 100), 0) AS distance_km,
+  coalesce(sum(d) FILTER (WHERE d <= 100), 0) * 0.181 AS co2_kg,
+  sum(d) FILTER (WHERE d <= 100 AND m > 0 AND m <= 1440) * 60
+    / sum(m) FILTER (WHERE d <= 100 AND m > 0 AND m <= 1440) AS avg_speed_kmh
+FROM s LEFT JOIN taxi_zones ON PULocationID = LocationID GROUP BY 1, 2
+"""
 SILVER_CHECKS = f"""
 SELECT 'fare_non_negative' AS rule, count(*) FILTER (WHERE NOT coalesce(fare_amount >= 0 AND NOT {_isnan("fare_amount")}, false)) AS violations FROM ({SILVER_ROWS})
 UNION ALL SELECT 'distance_positive', count(*) FILTER (WHERE NOT coalesce(trip_distance > 0 AND NOT {_isnan("trip_distance")}, false)) FROM ({SILVER_ROWS})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRIPS = "trip_records"
 TEXT_LINES = "trip_text_rows"
 ZONES = "taxi_zones"
+HISTORY = "demand_history"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -16,6 +16,7 @@ left off and every file is processed exactly once:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -43,13 +44,14 @@ def trip_stream(
 ) -> DataFrame:
     """Trip rows from Parquet files under ``source_dir``, oldest file first.
 
-    The files present at start must carry the required ingest columns; the
-    check runs before the first batch.
+    Every file present at start must carry the required ingest columns; the
+    check runs before the first batch and names the file that lacks one. Runs
+    that process what is available and stop so check each file before its rows.
     """
     schema = RAW_SCHEMA
     try:
         existing = spark.read.option("pathGlobFilter", pattern).parquet(source_dir)
-        require_columns(existing.columns, where=f"trip files in {source_dir}")
+        check_files(spark, existing.inputFiles())
         schema = existing.schema
     except Exception as exc:
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
@@ -60,6 +62,16 @@ def trip_stream(
     return reader.parquet(source_dir)
 
 
+def check_files(spark: SparkSession, files: list[str]) -> None:
+    """Fail if a file lacks a required column, whose rows would all be rejected.
+
+    Reads the files' footers only, several at a time.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        for file, columns in zip(files, pool.map(lambda f: spark.read.parquet(f).columns, files)):
+            require_columns(columns, where=file)
+
+
 def bronze_rows(trips: DataFrame) -> DataFrame:
     """The bronze row rule and types with a fixed column set (no ``ehail_fee``)."""
     kept = cleaning.non_negative_rows(cleaning.drop_columns(trips, [EHAIL_FEE]))
@@ -69,7 +81,9 @@ def bronze_rows(trips: DataFrame) -> DataFrame:
 def _run(writer, available_now: bool, timeout: float | None):
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
-        query.awaitTermination(timeout)
+        if not query.awaitTermination(timeout) and timeout is not None:
+            query.stop()
+            raise TimeoutError(f"the stream was still running after {timeout} s; start it again to go on")
         if query.exception() is not None:
             raise query.exception()
     return query

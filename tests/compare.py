@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("trip_records", "trip_text_rows", "taxi_zones")
+TABLES = ("trip_records", "trip_text_rows", "taxi_zones", "demand_history")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

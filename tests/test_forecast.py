@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from fareflow.operators import forecast
+from fareflow.plans import jobs
 
 WEEKLY = [300, 320, 330, 340, 380, 260, 200]  # Monday..Sunday pattern
 
@@ -43,3 +44,26 @@ def test_missing_days_count_as_zero(spark):
     daily = spark.createDataFrame(rows, "trip_date date, daily_trip_count long")
     series = forecast.core_series(daily).orderBy("trip_date").collect()
     assert len(series) == 28 and series[10]["trips"] == 0.0
+
+
+def test_many_stray_dates_do_not_move_the_period(spark):
+    stray = [(dt.date(2030, 1, 1) + dt.timedelta(days=i), 1) for i in range(400)]
+    daily = _series(spark).unionByName(spark.createDataFrame(stray, "trip_date date, daily_trip_count long"))
+    out = forecast.daily_demand_forecast(daily).orderBy("horizon").collect()
+    assert out[0]["forecast_date"] == dt.date(2024, 3, 11)
+    assert out[0]["trips_left_out"] == 400 + 6
+    assert all(r["lower"] < r["forecast_trips"] < r["upper"] for r in out)
+
+
+def test_the_caller_can_set_the_period(spark):
+    daily = _series(spark, stray=False)
+    series = forecast.core_series(daily, start="2024-01-08", end="2024-02-04")
+    assert series.count() == 28
+    out = forecast.daily_demand_forecast(daily, end="2024-02-04").orderBy("horizon").first()
+    assert out["forecast_date"] == dt.date(2024, 2, 5)
+
+
+def test_forecast_of_given_tables_starts_after_their_quarter(spark, data_root):
+    for size in ("sf0.001", "sf0.1"):
+        first = jobs.daily_demand_forecast(spark, f"{data_root}/{size}").orderBy("horizon").first()
+        assert first["forecast_date"] == dt.date(2020, 1, 1)

@@ -41,6 +41,12 @@ CASES = {
     "borough_flows": R.BOROUGH_FLOWS,
     "zone_hourly_profile": R.ZONE_HOURLY_PROFILE,
     "payment_mix_by_borough": R.PAYMENT_MIX_BY_BOROUGH,
+    "dropoff_zone_demand": R.DROPOFF_ZONE_DEMAND,
+    "trip_duration_by_borough_pair": R.TRIP_DURATION_BY_BOROUGH_PAIR,
+    "rejected_trips": R.REJECTED_TRIPS,
+    "season_comparison": R.SEASON_COMPARISON,
+    "zone_driver_balance": R.ZONE_DRIVER_BALANCE,
+    "carbon_report": R.CARBON_REPORT,
     "silver_checks": R.SILVER_CHECKS,
     "bronze_strict": R.BRONZE_STRICT,
     "parquet_sink": R.BRONZE_STRICT,
