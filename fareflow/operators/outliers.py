@@ -6,14 +6,14 @@ Three quantile methods:
   bound is a value of the column within the requested rank error. Memory is
   O(1 / error) per column no matter how many rows there are.
 * ``linear``: exact quantile interpolated at 0-based position p * (k - 1), as
-  pandas and DuckDB ``quantile_cont`` compute it (Spark ``percentile``).
+  pandas and DuckDB ``quantile_cont`` compute it. Spread over many tasks, see
+  :mod:`fareflow.operators.exact_quantiles`.
 * ``discrete``: exact nearest-rank value (``percentile_disc``).
 
-The exact methods aggregate a value -> count map, so their memory grows with
-the number of *distinct* values (bounded for cents and seconds, not for
-arbitrary doubles); prefer ``approx`` for unbounded domains.
+``discrete`` aggregates a value -> count map, so its memory grows with the number
+of *distinct* values (bounded for cents and seconds, not for arbitrary doubles).
 
-Bounds are computed by one global aggregate over all requested columns. They
+Bounds of all requested columns are computed together. They
 reach the clipping projection as scalar subqueries, so the plan stays lazy, no
 row leaves the executors, and no join is needed.
 """
@@ -25,22 +25,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fareflow.functions.values import present_value
+from fareflow.operators.exact_quantiles import exact_quantiles
 
 METHODS = ("approx", "linear", "discrete")
 # Default rank error of approximate quantiles (accuracy = 1 / error).
 APPROX_ERROR = 0.001
 
 
-def _quantile_expr(value: Column, probs: Sequence[float], method: str, rel_error: float) -> Column:
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    if method == "approx":
-        accuracy = max(1, int(round(1.0 / rel_error)))
-        return F.percentile_approx(value, probs_col, accuracy)
-    if method == "linear":
-        return F.percentile(value, probs_col)
-    raise ValueError(f"unknown quantile method {method!r}; use one of {METHODS}")
-
-
 def quantile_bounds(
     df: DataFrame,
     columns: Sequence[str],
@@ -67,12 +58,12 @@ def quantile_bounds(
             *[present_value(c, fields[c]).cast("double").alias(f"__v_{c}") for c in columns]
         )
         return staged.agg(*aggs)
-    return df.agg(
-        *[
-            _quantile_expr(present_value(c, fields[c]).cast("double"), probs, method, rel_error).alias(c)
-            for c in columns
-        ]
-    )
+    values = {c: present_value(c, fields[c]).cast("double") for c in columns}
+    if method == "linear":
+        return exact_quantiles(df, values, probs)
+    at = F.array(*[F.lit(float(p)) for p in probs])
+    accuracy = max(1, int(round(1.0 / rel_error)))
+    return df.agg(*[F.percentile_approx(v, at, accuracy).alias(c) for c, v in values.items()])
 
 
 def quantile_table(

@@ -2,7 +2,7 @@
 box-plot numbers and the ordered missing report.
 
 Each profile is one global aggregate over the table (partial aggregates per
-task, one merge), reshaped to one row per column with ``inline`` of an array
+task, one merge; exact quartiles are found apart), reshaped to one row per column with ``inline`` of an array
 of structs, so nothing but the tiny result is ever gathered.
 """
 
@@ -13,9 +13,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from fareflow.functions.values import is_missing, present_value
+from fareflow.operators.exact_quantiles import exact_quantiles
 from fareflow.schema import EHAIL_FEE, numeric_columns
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -55,9 +59,10 @@ def _stat_structs(df: DataFrame, columns: Sequence[str], quartiles: bool) -> Dat
             F.min(v).alias(f"lo{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
-        if quartiles:
-            aggs.append(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"))
     wide = df.agg(*aggs)
+    if quartiles:
+        values = {f"q{i}": present_value(c, fields[c]) for i, c in enumerate(columns)}
+        wide = wide.crossJoin(F.broadcast(exact_quantiles(df, values, QUARTILES)))  # one row each
     rows = []
     for i, c in enumerate(columns):
         parts = [
@@ -181,9 +186,7 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers (furthest values inside) and outlier count per column."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     vals = {c: present_value(c, fields[c]).cast("double") for c in columns}
-    quart = df.agg(
-        *[F.percentile(vals[c], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in columns]
-    )
+    quart = exact_quantiles(df, vals, QUARTILES)
     q = quart.select(F.struct(*[_q(c) for c in columns]).alias("q")).scalar()
     aggs = []
     for i, c in enumerate(columns):

@@ -118,6 +118,20 @@ def text_trip_ingest(lines: DataFrame) -> DataFrame:
     return accepted_trips(judge_lines(lines))
 
 
+def delivered_trips(accepted: DataFrame) -> DataFrame:
+    """Each trip once with ``deliveries``, the lines that brought it; line ids and files don't count."""
+    return accepted.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("deliveries"))
+
+
+def delivery_report(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and redelivered lines per pickup date; NULL pickups form a NULL date."""
+    return trips.groupBy(F.to_date(PICKUP).alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.sum(F.col("deliveries") - 1).alias("redelivered"),
+    )
+
+
 def parse_timestamps(lines: DataFrame) -> DataFrame:
     """``row_id`` with parsed pickup and dropoff; every line is kept."""
     return lines.select(

@@ -11,11 +11,14 @@ without one, to the Spark catalog.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fareflow.functions import trip as X
 from fareflow.operators import (
     cleaning,
+    drivers,
     features,
     forecast,
     marts,
@@ -342,6 +345,21 @@ def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_evaluation(_daily_series(spark, data_dir))
 
 
+def busy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers busy at once, driving time and pickups in every hour, trips without codes included."""
+    return drivers.busy_drivers(drivers.real_trips(_trips(spark, data_dir)))
+
+
+def driver_plan(
+    spark: SparkSession,
+    data_dir: str,
+    first: dt.date = dt.date(2019, 10, 1),
+    last: dt.date = dt.date(2019, 12, 31),
+) -> DataFrame:
+    """Trips to expect and drivers needed in each hour of the day after the period."""
+    return drivers.driver_plan(drivers.real_trips(_trips(spark, data_dir)), first, last)
+
+
 # ---- strict profile ---------------------------------------------------------
 
 def bronze_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,13 +391,14 @@ def _explore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_explore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and store as Parquet, check the stored rows (raising before
-    anything is published), publish them as ``taxi_trips``; return them."""
+    """Clean and check (raising before anything is stored), store as Parquet,
+    publish the stored rows as ``taxi_trips``; return them."""
     folder = run_folder(spark, "explore")
     output = f"{folder}/taxi_trips"
-    layers.write_parquet(_explore(spark, data_dir), output)
+    cleaned = _explore(spark, data_dir)
+    quality.enforce(quality.feature_checks(cleaned))
+    layers.write_parquet(cleaned, output)
     stored = layers.read_parquet(spark, output)
-    quality.enforce(quality.feature_checks(stored))
     relational.publish_stored(spark, publish_target(spark, folder), "taxi_trips", output)
     return stored
 
@@ -440,13 +459,8 @@ def lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equality_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with two passengers, read from the passenger-count layout so only
-    that value's files are scanned."""
-    cleaned = _explore(spark, data_dir)
-    path = f"{run_folder(spark, 'lookup')}/taxi_trips_by_passengers"
-    layers.write_lookup_layout(cleaned, path, "passenger_count")
-    stored = layers.read_lookup_layout(spark, path)
-    return cleaning.equality_lookup(stored, "passenger_count", 2).select(*cleaned.columns)
+    """The exploration trips with two passengers."""
+    return cleaning.equality_lookup(_explore(spark, data_dir), "passenger_count", 2)
 
 
 def jdbc_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,11 +490,9 @@ def marts_sql(target, table: str) -> str:
 # ---- stored layers and relational sinks -------------------------------------
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict bronze rows written twice to one new Parquet folder, read back."""
+    """Strict bronze rows written to a new Parquet folder, read back."""
     path = f"{run_folder(spark, 'parquet-sink')}/nested/bronze_strict"
-    rows = strict.bronze_strict(_trips(spark, data_dir))
-    layers.write_parquet(rows, path)
-    layers.write_parquet(rows, path)
+    layers.write_parquet(strict.bronze_strict(_trips(spark, data_dir)), path)
     return layers.read_parquet(spark, path)
 
 
@@ -492,20 +504,16 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows written twice to one layer path, read back."""
+    """Silver rows written to a layer path, read back."""
     path = f"{run_folder(spark, 'layer-sink')}/silver/taxi_raw"
-    rows = materialize(standard.silver_standard(_bronze(spark, data_dir)), "silver-rows")
-    layers.write_layer(rows, path)
-    layers.write_layer(rows, path)
+    layers.write_layer(standard.silver_standard(_bronze(spark, data_dir)), path)
     return layers.read_layer(spark, path)
 
 
 def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze layer after two builds at one path, read back."""
+    """The stored bronze layer, read back."""
     wh = standard.Warehouse(run_folder(spark, "standard"))
-    raw = _trips(spark, data_dir)
-    standard.run_bronze(raw, wh)
-    standard.run_bronze(raw, wh)
+    standard.run_bronze(_trips(spark, data_dir), wh)
     return layers.read_layer(spark, wh.path(wh.BRONZE), wh.fmt)
 
 
@@ -597,6 +605,18 @@ def text_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_ingest.accepted_trips(judged)
 
 
+def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and redelivered lines per pickup date of the landing files.
+
+    Stores the quarantined lines with their reason and the cleaned trips, each
+    once however often it was delivered.
+    """
+    trips = text_ingest.delivered_trips(text_trip_ingest(spark, data_dir))
+    path = f"{run_folder(spark, 'landing-load')}/trips"
+    layers.write_parquet(cleaning.business_rules(cleaning.non_negative_rows(trips)), path)
+    return text_ingest.delivery_report(layers.read_parquet(spark, path))
+
+
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing line's pickup and dropoff parsed from text."""
     return text_ingest.parse_timestamps(tables.text_lines(spark, data_dir))

@@ -218,6 +218,25 @@ SELECT CAST(date_trunc('month', {P}) AS DATE) AS month, Borough, count(*) FILTER
     / sum(m) FILTER (WHERE d <= 100 AND m > 0 AND m <= 1440) AS avg_speed_kmh
 FROM s LEFT JOIN taxi_zones ON PULocationID = LocationID GROUP BY 1, 2
 """
+_NOT_NEGATIVE = " AND ".join(
+    f"coalesce({c} >= 0" + (f" AND NOT {_isnan(c)}" if c in DOUBLE_COLUMNS else "") + ", true)" for c in NUMERIC_COLUMNS
+)
+BUSY_DRIVERS = f"""
+WITH trips AS (
+  SELECT {P} AS p, {D} AS d FROM (SELECT DISTINCT * FROM trip_records)
+  WHERE {_NOT_NEGATIVE} AND coalesce({BUSINESS}, true) AND {D} > {P} AND {D} - {P} <= INTERVAL 1440 MINUTE
+), pieces AS (
+  SELECT p, d, unnest(generate_series(date_trunc('hour', p), d - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM trips
+), levels AS (
+  SELECT moment, sum(sum(step)) OVER (ORDER BY moment) AS level FROM (
+    SELECT p AS moment, 1 AS step FROM trips UNION ALL SELECT d, -1 FROM trips UNION ALL SELECT h, 0 FROM pieces
+  ) GROUP BY moment
+), peaks AS (SELECT date_trunc('hour', moment) AS h, max(level) AS peak FROM levels GROUP BY 1)
+SELECT h AS hour_start, CAST(any_value(peak) AS BIGINT) AS peak_drivers,
+  sum(epoch(least(d, h + INTERVAL 1 HOUR) - greatest(p, h))) / 3600 AS busy_hours,
+  count(*) FILTER (WHERE p >= h) AS trips_started
+FROM pieces JOIN peaks USING (h) GROUP BY h
+"""
 SILVER_CHECKS = f"""
 SELECT 'fare_non_negative' AS rule, count(*) FILTER (WHERE NOT coalesce(fare_amount >= 0 AND NOT {_isnan("fare_amount")}, false)) AS violations FROM ({SILVER_ROWS})
 UNION ALL SELECT 'distance_positive', count(*) FILTER (WHERE NOT coalesce(trip_distance > 0 AND NOT {_isnan("trip_distance")}, false)) FROM ({SILVER_ROWS})
@@ -391,6 +410,12 @@ TEXT_TRIP_INGEST = (
     f"SELECT row_id, file_name, {', '.join(_typed(c) for c in RAW_COLUMNS)} FROM trip_text_rows "
     f"WHERE NOT ({_HEADER}) AND {_ACCEPTED}"
 )
+LANDING_LOAD = f"""
+SELECT CAST({P} AS DATE) AS trip_date, count(*) AS trips, sum(total_amount) AS total_revenue,
+  CAST(sum(n - 1) AS BIGINT) AS redelivered
+FROM (SELECT {COLS}, count(*) AS n FROM ({TEXT_TRIP_INGEST}) GROUP BY ALL)
+WHERE {NON_NEGATIVE} AND {BUSINESS} GROUP BY 1
+"""
 PARSE_TIMESTAMPS = f"SELECT row_id, {_ts(P)} AS {P}, {_ts(D)} AS {D} FROM trip_text_rows"
 TEXT_INGEST_REPORT = f"""
 SELECT file_name, count(*) AS lines,

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,16 @@ def test_exact_quantiles_interpolate(spark):
     assert row["q_low"] == pytest.approx(5.95) and row["q_high"] == pytest.approx(95.05)
 
 
+def test_exact_quantiles_of_distinct_values_in_many_ranges(spark):
+    xs = np.random.default_rng(5).normal(size=20_001)
+    rows = [(float(x), 7.0, None) for x in xs] + [(None, None, None), (float("nan"), None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, none double").repartition(7)
+    probs = [0.0, 0.05, 0.333, 0.5, 0.95, 1.0]
+    row = outliers.quantile_bounds(df, ["a", "b", "none"], probs, method="linear").first()
+    assert row["a"] == pytest.approx(list(np.quantile(xs, probs)))
+    assert row["b"] == [7.0] * 6 and row["none"] == [None] * 6
+
+
 def test_discrete_and_approximate_quantiles(spark):
     df = values(spark, [float(i) for i in range(1, 101)])
     disc = outliers.quantile_table(df, ["v"], method="discrete").first()

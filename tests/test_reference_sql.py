@@ -73,6 +73,8 @@ CASES = {
     "anomaly_audit": R.ANOMALY_AUDIT,
     "hourly_trip_counts_stream": R.HOURLY_TRIP_COUNTS,
     "text_trip_ingest": R.TEXT_TRIP_INGEST,
+    "landing_load": R.LANDING_LOAD,
+    "busy_drivers": R.BUSY_DRIVERS,
     "parse_timestamps": R.PARSE_TIMESTAMPS,
     "text_ingest_report": R.TEXT_INGEST_REPORT,
 }
@@ -85,7 +87,7 @@ def test_job_matches_reference_on_odd_rows(spark, data_root, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["hourly_trip_counts_stream", "clean_explore", "silver_strict", "text_trip_ingest"])
+@pytest.mark.parametrize("name", ["hourly_trip_counts_stream", "clean_explore", "silver_strict", "text_trip_ingest", "landing_load", "busy_drivers"])
 def test_job_matches_reference_on_small_tables(spark, data_root, name):
     folder = f"{data_root}/sf0.001"
     ok, message = compare(getattr(jobs, name)(spark, folder), folder, CASES[name])
