@@ -3,10 +3,10 @@
 Spark's ``DataFrame.sample`` draws per partition, so the rows it keeps change
 when the data is split differently. Here each row's draw is a hash of its
 content, the seed and its copy number among identical rows, which is the same
-however the data is partitioned. Identical rows are first counted (one
-map-side-combined aggregate, the only shuffle) and then expanded again; a
-large group of identical rows is expanded in chunks spread over all tasks, so
-one hot row never lands in a single task.
+however the data is partitioned. Identical rows are counted by a 128-bit hash of
+their content, so only hashes are shuffled for all rows, and whole rows only for
+those kept. Copies of a large group are numbered and repeated in chunks spread
+over all tasks, so one hot row never lands in a single task.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fareflow.operators.broadcast import broadcast_if_small
 from fareflow.workspace import materialize
 
 # Rows of one identical-row group expanded by a single task.
 EXPAND_CHUNK = 1 << 20
 _TWO63 = float(2**63)
+_KEYS = ("__k1", "__k2")
 
 
 def _unit_hash(*cols: Column) -> Column:
@@ -57,8 +59,37 @@ def numbered_copies(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return small.unionByName(large), cols
 
 
-def _draw(cols: list[str], seed: int) -> Column:
-    return _unit_hash(F.lit(int(seed)), F.col("__copy"), *[F.col(f"`{c}`") for c in cols])
+def _keyed(df: DataFrame) -> DataFrame:
+    """``df`` with two hashes of each row's content, NULLs told apart by their column."""
+    data = [F.col(f"`{c}`") for c in df.columns]
+    content = [*data, *[c.isNull() for c in data]]
+    return df.select(*data, F.xxhash64(*content).alias(_KEYS[0]), F.xxhash64(F.lit(1), *content).alias(_KEYS[1]))
+
+
+def _draw(seed: int, copy: Column) -> Column:
+    return _unit_hash(F.lit(int(seed)), copy, *_KEYS)
+
+
+def _first_copy() -> Column:
+    return F.lit(1).cast("long")
+
+
+def _drawn_rows(keyed: DataFrame, first_drawn: Column, others: DataFrame) -> DataFrame:
+    """The first copies that ``first_drawn`` picks, and the further copies listed in ``others``."""
+    content = F.struct(*[F.col(f"`{c}`") for c in keyed.columns if c not in _KEYS])
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_KEYS).agg(F.first(content).alias("__row"))
+
+    chunks = others.groupBy(*_KEYS, F.floor(F.col("__copy") / EXPAND_CHUNK).alias("__c")).agg(
+        F.count(F.lit(1)).alias("__m")
+    )
+    chunks = materialize(chunks, "sample-copies")
+    wanted = broadcast_if_small(chunks.select(*_KEYS).distinct())
+    found = one_of_each(keyed.join(wanted, [*_KEYS], "left_semi"))
+    repeated = found.join(chunks, [*_KEYS]).repartition("__c", *_KEYS)
+    copies = repeated.select("__row", F.explode(F.sequence(_first_copy(), F.col("__m"))))
+    return one_of_each(keyed.filter(first_drawn)).select("__row").union(copies.select("__row")).select("__row.*")
 
 
 def sample_fraction(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -66,8 +97,10 @@ def sample_fraction(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
     probability ``fraction``, independently, reproducibly for a seed."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    copies, cols = numbered_copies(df)
-    return copies.filter(_draw(cols, seed) < F.lit(float(fraction))).select(*[F.col(f"`{c}`") for c in cols])
+    keyed = _keyed(df)
+    copies, _ = numbered_copies(keyed.select(*_KEYS))
+    others = copies.filter((F.col("__copy") > 1) & (_draw(seed, F.col("__copy")) < F.lit(float(fraction))))
+    return _drawn_rows(keyed, _draw(seed, _first_copy()) < F.lit(float(fraction)), others)
 
 
 def sample_exact(
@@ -79,16 +112,15 @@ def sample_exact(
     found without sorting everything: draws are counted in 2**bucket_bits
     buckets, the bucket holding the k-th draw is found from the bucket counts
     (a small result), and the search repeats inside that bucket until it holds
-    at most ``final_rows`` rows; only those are sorted. The first pass scans
-    all draws; the rows below the located range (about k) are stored
-    and later passes scan only them, so the table is never gathered in one
-    task.
+    at most ``final_rows`` draws; only those are sorted. The first pass scans
+    all draws; those below the located range (about k) are stored and later
+    passes scan only them, so the table is never gathered in one task.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    copies, cols = numbered_copies(df)
-    data_cols = [F.col(f"`{c}`") for c in cols]
-    drawn = copies.select(*data_cols, _draw(cols, seed).alias("__u"))
+    keyed = _keyed(df)
+    copies, _ = numbered_copies(keyed.select(*_KEYS))
+    drawn = copies.select("*", _draw(seed, F.col("__copy")).alias("__u"))
     u = F.col("__u")
     buckets = 1 << bucket_bits
 
@@ -120,7 +152,7 @@ def sample_exact(
     if k >= n:
         return df
     # The first pass located a narrow range holding the cut-off; only the
-    # rows below its top (about k of them) are stored for the next passes.
+    # draws below its top (about k of them) are stored for the next passes.
     lo, hi, top, below, inside = locate(first, 0.0, 1.0, True, k)
     candidates = drawn.filter(u < hi) if not top else drawn
     candidates = materialize(candidates, "sample-candidates")
@@ -131,8 +163,18 @@ def sample_exact(
             break
         lo, hi, top, below = new_lo, new_hi, new_top, below + acc
     edge = (u >= lo) if top else ((u >= lo) & (u < hi))
-    picked = candidates.filter(edge).orderBy("__u", *data_cols).limit(k - below)
-    return candidates.filter(u < lo).select(*data_cols).unionByName(picked.select(*data_cols))
+    order = ("__u", *_KEYS, "__copy")
+    last = candidates.filter(edge).select(*order).orderBy(*order).offset(k - below - 1).first()
+    cut_off = F.struct(*[F.lit(last[c]).cast("double" if c == "__u" else "long") for c in order])
+
+    def chosen(draw: Column, copy: Column) -> Column:
+        return F.struct(draw, *_KEYS, copy) <= cut_off
+
+    return _drawn_rows(
+        keyed,
+        chosen(_draw(seed, _first_copy()), _first_copy()),
+        candidates.filter((F.col("__copy") > 1) & chosen(u, F.col("__copy"))),
+    )
 
 
 def preview(df: DataFrame, n: int = 20, first: str = "lpep_pickup_datetime") -> DataFrame:

@@ -245,6 +245,16 @@ def test_sample_exact_size_and_determinism(spark):
     assert a.exceptAll(df).count() == 0
 
 
+def test_samples_of_everything_keep_every_copy_and_null(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "EXPAND_CHUNK", 7)
+    df = spark.createDataFrame([(1, None)] * 40 + [(None, 1)] * 3 + [(None, None)], "a int, b int")
+    for found in (sampling.sample_fraction(df, 1.0), sampling.sample_exact(df, 1.0)):
+        assert found.exceptAll(df).count() == 0 and df.exceptAll(found).count() == 0
+    most = sampling.sample_exact(df, 0.9)
+    assert most.count() == 40 and most.exceptAll(df).count() == 0
+    assert sampling.sample_fraction(df.limit(0), 0.5).count() == sampling.sample_exact(df.limit(0), 0.5).count() == 0
+
+
 def test_plans_stay_in_the_jvm(spark, data_root):
     from fareflow.plans import jobs
 
