@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from fareflow.plans import jobs
+from fareflow.workspace import remove_stages
 
 
 def job_names() -> list[str]:
@@ -24,7 +25,7 @@ def job_names() -> list[str]:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_")
         and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
     )
 
 
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").format(args.format).save(args.output)
     else:
         result.show(args.show, truncate=False)
+    remove_stages(spark)
     return 0
 
 

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+#: Intermediate tables that this process stored and hasn't removed.
+_stages: list[str] = []
+
+
 class WorkspaceError(RuntimeError):
     pass
 
@@ -59,4 +63,18 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _stages.append(path)
     return spark.read.parquet(path)
+
+
+def remove_stages(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process stored; return how many.
+
+    Call it once the results are written: DataFrames built on those tables can't
+    be read afterwards. Layers and published tables stay.
+    """
+    removed = 0
+    while _stages:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stages.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed

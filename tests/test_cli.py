@@ -5,7 +5,7 @@ from fareflow.__main__ import job_names, main
 
 def test_job_names_are_the_data_folder_jobs():
     names = job_names()
-    assert {"hourly_traffic", "publish_standard", "text_trip_ingest", "daily_demand_forecast"} <= set(names)
+    assert {"hourly_traffic", "publish_standard", "text_trip_ingest", "daily_demand_forecast", "driver_plan"} <= set(names)
     assert "publish_target" not in names and "marts_sql" not in names
 
 
