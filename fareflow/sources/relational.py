@@ -7,6 +7,7 @@ never swallowed.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,15 +17,22 @@ BATCH_SIZE = 10_000
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
+#: Passwords within a JDBC URL, as a setting or before the host.
+_URL_SECRET = re.compile(r"(?i)(?:password|pwd|secret|token)=([^&;\s]+)|//[^/@:\s]*:([^@\s]+)@")
+
+
 class PublishError(RuntimeError):
     pass
 
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """A JDBC database: URL plus connection properties from the caller."""
+    """A JDBC database: URL plus connection properties from the caller.
+
+    Neither its text form nor errors show the credentials, wherever they stand.
+    """
 
-    url: str
+    url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     driver: str | None = None
@@ -41,9 +49,10 @@ class JdbcTarget:
         return opts
 
     def _scrub(self, text: str) -> str:
-        for secret in (self.password, self.user):
-            if secret:
-                text = text.replace(secret, "***")
+        in_url = [part for found in _URL_SECRET.findall(self.url) for part in found]
+        secrets = {self.password, self.user, *in_url, *map(str, self.properties.values())} - {None, ""}
+        for secret in sorted(secrets, key=len, reverse=True):
+            text = text.replace(secret, "***")
         return text
 
 

@@ -210,6 +210,14 @@ def test_jdbc_errors_raise_without_credentials(spark):
     assert target.options()["password"] == "s3cret-pw"
 
 
+def test_credentials_in_urls_and_properties_never_show():
+    # Made-up credentials.
+    for url in ("jdbc:x://bob:pw-in-host@nowhere/db", "jdbc:x://nowhere/db?password=pw-in-host&ssl=1"):
+        target = relational.JdbcTarget(url=url, properties={"trustStorePassword": "pw-of-store"})
+        text = f"{target!r} " + target._scrub(f"cannot open {url} with pw-of-store; tried pw-in-host")
+        assert "pw-in-host" not in text and "pw-of-store" not in text and "cannot open" in text
+
+
 def test_quality_checks_count_and_raise(spark):
     df = trips(spark, [trip(), trip(fare_amount=-1.0), trip(trip_distance=float("nan"), lpep_pickup_datetime=None)])
     counts = {r[0]: r[1] for r in quality.silver_checks(df).collect()}
