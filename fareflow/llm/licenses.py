@@ -2,33 +2,26 @@
 
 The words of a document are read in overlapping windows. A window shares a band
 of its MinHash signature with a template at least almost surely if it holds one
-of the template's five-word shingles; the exact share of the template's shingles
+of the template's three-word shingles; the exact share of the template's shingles
 around that window then decides. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from math import ceil, log
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common short license notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
-
-SHINGLE_WORDS = 5
+from fareflow.llm.license_wordings import NOTICES, TELLING, wordings, words
+
+__all__ = ["NOTICES", "anchors", "scan"]
+
+SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
+#: Templates with fewer shingles must be met whole: one word tells versions apart.
+LONG_SHINGLES = 18
 #: Shingles in a window, and between the starts of two windows.
 WINDOW = 8
 STEP = 4
@@ -45,86 +38,89 @@ def bands(similarity: float = 1 / WINDOW, probability: float = COLLISION) -> int
     return ceil(log(1 - probability) / log(1 - similarity))
 
 
+#: The least hash of a window's shingles in each band.
+_SIGNATURE = f"""transform(sequence(1, {bands()}), band ->
+    array_min(transform(inside, h -> xxhash64(h, band))))"""
+
+
 def _shingled(rows: DataFrame) -> DataFrame:
-    return (
-        rows.withColumn("words", F.expr(_WORDS))
-        .where(F.size("words") >= SHINGLE_WORDS)
-        .withColumn("shingles", F.expr(_SHINGLES))
-    )
+    """Add ``shingles``, the hashes of all runs of words; rows with fewer words are left out."""
+    return rows.where(F.size("words") >= SHINGLE_WORDS).withColumn("shingles", F.expr(_SHINGLES))
 
 
-def _banded(rows: DataFrame, keep: str = "true") -> DataFrame:
-    """A row for each window and band: ``at``, ``band`` and the window's least hash ``value``."""
-    windows = f"""filter(sequence(0, greatest(size(shingles) - {WINDOW - STEP} - 1, 0), {STEP}), at -> {keep})"""
-    signature = f"""transform(sequence(1, {bands()}), band ->
-        array_min(transform(slice(shingles, at + 1, {WINDOW}), h -> xxhash64(h, band))))"""
-    return rows.withColumn("at", F.explode(F.expr(windows))).select(
-        *rows.columns, "at", F.posexplode(F.expr(signature)).alias("band", "value")
+def _windows(rows: DataFrame, keep: str = "true") -> DataFrame:
+    """A row for each window that passes ``keep``, with its start ``at`` and the shingles ``inside``."""
+    starts = f"""filter(sequence(0, greatest(size(shingles) - {WINDOW - STEP} - 1, 0), {STEP}), at -> {keep})"""
+    return rows.withColumn("at", F.explode(F.expr(starts))).withColumn(
+        "inside", F.expr(f"slice(shingles, at + 1, {WINDOW})")
     )
 
 
-def anchors(templates: dict[str, str], min_containment: float = MIN_CONTAINMENT) -> list[str]:
+def _needed(shingles: int, min_containment: float) -> int:
+    return shingles if shingles < LONG_SHINGLES else ceil(min_containment * shingles)
+
+
+def anchors(templates: Iterable[tuple[str, str]], min_containment: float = MIN_CONTAINMENT) -> list[str]:
     """Words without which no template is contained far enough.
 
-    Long words are taken, as they are rare in other text, until fewer shingles
-    of each template are left without one than a match may lack.
+    Words about licenses come first, then long ones, as they are rare in other
+    text, until fewer shingles of each template are left without one than a match needs.
     """
-    chosen: set[str] = set()
-    for text in templates.values():
-        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-        shingles = [words[i : i + SHINGLE_WORDS] for i in range(len(words) - SHINGLE_WORDS + 1)]
-        needed = ceil(min_containment * len({*map(tuple, shingles)}))
-        for word in sorted({*words}, key=lambda w: (w not in chosen, -len(w), w)):
-            bare = {tuple(s) for s in shingles if not chosen.intersection(s)}
-            if len(bare) < needed:
+    chosen = {*TELLING}
+    for _, text in templates:
+        found = words(text)
+        shingles = {*zip(*(found[i:] for i in range(SHINGLE_WORDS)))}
+        needed = _needed(len(shingles), min_containment)
+        for word in sorted({*found} - chosen, key=lambda w: (-len(w), w)):
+            if sum(chosen.isdisjoint(s) for s in shingles) < needed:
                 break
             chosen.add(word)
     return sorted(chosen)
 
 
-def template_table(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """``license``, its distinct ``wanted`` shingles, and a row for each of its windows and bands."""
-    table = _shingled(spark.createDataFrame([*templates.items()], "license string, text string"))
-    return (
-        _banded(table)
-        .select("license", F.array_distinct("shingles").alias("wanted"), "band", "value")
-        .dropDuplicates(["license", "band", "value"])
-    )
+def template_tables(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """``template, license`` and its distinct ``wanted`` shingles; ``template`` for each ``band`` and ``value``."""
+    rows = [(i, license, text) for i, (license, text) in enumerate(templates)]
+    table = spark.createDataFrame(rows, "template int, license string, text string")
+    table = _shingled(table.withColumn("words", F.expr(_WORDS)))
+    keys = _windows(table).select("template", F.posexplode(F.expr(_SIGNATURE)).alias("band", "value")).distinct()
+    return table.select("template", "license", F.array_distinct("shingles").alias("wanted")), keys
 
 
 def scan(
-    docs: DataFrame, templates: dict[str, str] | None = None, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
     """License notices: ``doc_id, license, containment, first_word`` for each pair found.
 
-    ``containment`` is the largest share of the template's shingles met in one
-    place and ``first_word`` roughly where the first such place begins, counted
-    in words from 0. ``templates`` (names and texts of at least five words) must be few,
-    as they are broadcast. Texts that are null, empty or shorter than five words
-    have no notice and no row; rows that repeat an id are reported together.
+    ``templates`` are pairs of a license and a text of at least three words; a
+    license may have many. Short ones must be met whole, longer ones to
+    ``min_containment``. ``containment`` is the largest share of a template's
+    shingles met in one place and ``first_word`` roughly where the first such
+    place begins, counted in words from 0. Templates are broadcast. Texts that are
+    null, empty or shorter than three words have no notice and no row; rows that
+    repeat an id are reported together.
 
-    Texts and windows without an anchor word are passed over before hashing;
-    every match has one, so that loses none.
+    Windows without an anchor word are passed over before hashing; every match
+    has one, so that loses none.
     """
-    templates = NOTICES if templates is None else templates
-    words = anchors(templates, min_containment)
-    table = template_table(docs.sparkSession, templates)
-    if not words:
-        words = ["\x00"]
-    listed = ", ".join("'" + w.replace("'", "") + "'" for w in words)
+    templates = [*(wordings() if templates is None else templates)]
+    table, keys = template_tables(docs.sparkSession, templates)
+    listed = ", ".join(f"'{w}'" for w in anchors(templates, min_containment))
     span = WINDOW + SHINGLE_WORDS - 1
-    has_anchor = f"exists(slice(words, at + 1, {span}), w -> w in ({listed}))"
-    candidates = (
-        _banded(
-            _shingled(docs.select("doc_id", "text").where(F.col("text").rlike("(?iu)" + "|".join(words)))).drop("text"),
-            has_anchor,
-        )
-        .join(F.broadcast(table), ["band", "value"])
-        .withColumn("near", F.expr(f"""slice(shingles, greatest(at + 1 - size(wanted), 1), {WINDOW} + 2 * size(wanted))"""))
-    )
+    longest = max((len(words(text)) for _, text in templates), default=0)
+    local = F.expr(f"slice(shingles, greatest(at + 1 - {longest}, 1), {WINDOW} + 2 * {longest})")
+    # the part of ``local`` no further from the window than the template is long
+    near = f"""slice(local, greatest(at + 1 - size(wanted), 1) - greatest(at + 1 - {longest}, 1) + 1,
+        {WINDOW} + 2 * size(wanted))"""
+    tokens = docs.select("doc_id", F.expr(_WORDS).alias("words")).where(f"exists(words, w -> w in ({listed}))")
     return (
-        candidates.withColumn("containment", F.expr("size(array_intersect(wanted, near)) / size(wanted)"))
-        .where(F.col("containment") >= min_containment)
+        _windows(_shingled(tokens), f"exists(slice(words, at + 1, {span}), w -> w in ({listed}))")
+        .select("doc_id", "at", "inside", local.alias("local"))
+        .select("doc_id", "at", "local", F.posexplode(F.expr(_SIGNATURE)).alias("band", "value"))
+        .join(F.broadcast(keys), ["band", "value"])
+        .join(F.broadcast(table), "template")
+        .withColumn("containment", F.expr(f"size(array_intersect(wanted, {near})) / size(wanted)"))
+        .where(F.expr(f"containment >= if(size(wanted) < {LONG_SHINGLES}, 1, {min_containment})"))
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("at").cast("long").alias("first_word"))
     )
