@@ -72,19 +72,22 @@ def fingerprints(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> np.nda
     return out
 
 
-def fingerprint(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, for each row.
+def fingerprint(docs: DataFrame, size: int = SHINGLE_WORDS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the numbers in ``keys``, and ``bits``, the fingerprint as a signed long, for each row.
 
     Null texts and texts without words get fingerprint zero.
     """
+    names = ["doc_id", *keys]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = fingerprints(batch.column(1).cast(pa.binary()).to_pylist(), size)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            found = fingerprints(batch.column(len(names)).cast(pa.binary()).to_pylist(), size)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(found.view(np.int64))], [*names, "bits"]
+            )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, bits long"
+    return docs.select(*(F.col(n).cast("long") for n in names), F.col("text").cast("string")).mapInArrow(
+        run, ", ".join(f"{n} long" for n in [*names, "bits"])
     )
 
 
@@ -200,12 +203,32 @@ def near_links(rows: DataFrame, radius: int = RADIUS, task_rows: int = TASK_ROWS
     )
 
 
+def _groups(first: DataFrame, radius: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Add ``component``, the smallest ``bits`` linked to its own, to a stored row for each ``bits``.
+
+    Fingerprints are their own keys, so ids may be missing or repeat.
+    """
+    found = components(near_links(first.select(F.col("bits").alias("id"), "bits"), radius, task_rows))
+    return first.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits")
+    )
+
+
 def keep_one(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One row of each group of near copies, that with the smallest ``doc_id``."""
-    groups = near_duplicates(docs, size, radius)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    # repeated ids would all be first in their group
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One row of each group of near copies: that with the smallest ``doc_id``, or any if none has an id.
+
+    Rows are told apart by a 128-bit hash of id and text, so different texts
+    under one id, or without an id, are judged each on its own.
+    """
+    keys = ("_key", "_key2")
+    content = [F.col("doc_id").cast("long"), F.col("text").cast("string")]
+    keyed = docs.withColumns({k: F.xxhash64(F.lit(i), *content) for i, k in enumerate(keys)})
+    prints = materialize(fingerprint(keyed, size, keys), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys)
+    first = materialize(prints.groupBy("bits").agg(F.min(row).alias("row")), "fingerprints")
+    chosen = _groups(first, radius).groupBy("component").agg(F.min("row").alias("row")).select(*(f"row.{k}" for k in keys))
+    # rows with the same id and text are copies of each other
+    return keyed.join(chosen, [*keys], "left_semi").dropDuplicates([*keys]).select(*docs.columns)
 
 
 def near_duplicates(
@@ -215,17 +238,15 @@ def near_duplicates(
 
     The component is the smallest ``doc_id`` reachable over links of at most
     ``radius`` differing bits. Texts without words share fingerprint zero and are
-    linked like any other. Repeated ids keep their rows. Ids must be numbers; a
-    row whose id is null links others but is never a component's name.
+    linked like any other. Repeated ids keep their rows, and don't link their
+    texts. Ids must be numbers; a row whose id is null links others but is never a
+    component's name, which is null if no row of the component has an id.
     """
     prints = materialize(fingerprint(docs, size), "fingerprints")
-    first = prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("id"))
-    first = materialize(first.select("id", "bits"), "fingerprints")
-    # an id that repeats may stand for several fingerprints; they are one node then
-    found = components(near_links(first, radius, task_rows))
-    named = first.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "bits", F.coalesce("component", "id").alias("component_id")
-    )
+    first = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "fingerprints")
+    groups = materialize(_groups(first, radius, task_rows), "groups")
+    names = groups.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = groups.join(names, "component").select("bits", "component_id")
     return prints.join(named, "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
