@@ -3,7 +3,9 @@
 Documents longer than a sequence are cut; all pieces are then packed by online
 best fit with a fixed number of open sequences. A bitset holds one bit for each
 amount of free space that an open sequence has, so the tightest fit is its
-lowest bit from the piece's length on. When too many are open, the fullest closes.
+lowest bit from the piece's length on. When too many are open, the fullest closes;
+with the usual share of tokens for a task that many never are, so the limit only
+guards the memory of larger tasks.
 """
 
 from __future__ import annotations
