@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-
 #: Intermediate tables that this process stored and hasn't removed.
 _stages: list[str] = []
 
@@ -25,28 +24,25 @@ class WorkspaceError(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, configuring one only for local sessions."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder; a local session without one gets a private one.
+
+    ``DataFrame.checkpoint`` writes under the same folder from then on.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise WorkspaceError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors before running jobs"
             )
-        root = tempfile.mkdtemp(prefix="fareflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    ensure_checkpoint_dir(spark, root)
+        # the session keeps the folder: a running one doesn't take the setting any more
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fareflow-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
-    """Make ``DataFrame.checkpoint`` write under the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root or shared_root(spark))
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/fareflow/{name}-{uuid.uuid4().hex[:12]}"
