@@ -20,11 +20,11 @@ MAX_MINUTES = 1440
 PLAN_DAYS = 28
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_MINUTE = 60_000_000
-_HOUR = 60 * _MINUTE
+MINUTE = 60_000_000
+HOUR = 60 * MINUTE
 
 
-def _micros(name: str) -> Column:
+def micros(name: str) -> Column:
     return (F.expr(f"CAST({name} - {_EPOCH} AS DECIMAL(20, 6))") * 1_000_000).cast("long")
 
 
@@ -54,9 +54,9 @@ def busy_drivers(trips: DataFrame) -> DataFrame:
     ``trips`` need both timestamps, the dropoff after the pickup.
     """
     p, d, hour = F.col("p"), F.col("d"), F.col("hour")
-    start, end = F.greatest(p, hour), F.least(d, hour + _HOUR)
-    pieces = trips.select(_micros(PICKUP).alias("p"), _micros(DROPOFF).alias("d")).select(
-        "p", "d", F.explode(F.sequence(p - F.pmod(p, F.lit(_HOUR)), d - 1, F.lit(_HOUR).cast("long"))).alias("hour")
+    start, end = F.greatest(p, hour), F.least(d, hour + HOUR)
+    pieces = trips.select(micros(PICKUP).alias("p"), micros(DROPOFF).alias("d")).select(
+        "p", "d", F.explode(F.sequence(p - F.pmod(p, F.lit(HOUR)), d - 1, F.lit(HOUR).cast("long"))).alias("hour")
     )
 
     def change(at: Column, by: int, busy: Column, started: Column) -> Column:
@@ -73,7 +73,7 @@ def busy_drivers(trips: DataFrame) -> DataFrame:
         ),
     )
     instants = changes.groupBy("hour", "at").agg(*[F.sum(c).alias(c) for c in ("change", "busy", "started")])
-    minute = F.floor((F.col("at") - hour) / _MINUTE)
+    minute = F.floor((F.col("at") - hour) / MINUTE)
     in_minute = Window.partitionBy("hour", "minute").orderBy("at")
     minutes = (
         instants.withColumn("minute", minute)
@@ -87,26 +87,35 @@ def busy_drivers(trips: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.max("top").alias("peak"), F.sum("busy").alias("busy"), F.sum("started").alias("started"))
         .select(
-            F.expr(f"{_EPOCH} + make_dt_interval(0, CAST(hour DIV {_HOUR} AS INT))").alias("hour_start"),
+            F.expr(f"{_EPOCH} + make_dt_interval(0, CAST(hour DIV {HOUR} AS INT))").alias("hour_start"),
             F.col("peak").alias("peak_drivers"),
-            (F.col("busy") / float(_HOUR)).alias("busy_hours"),
+            (F.col("busy") / float(HOUR)).alias("busy_hours"),
             F.col("started").alias("trips_started"),
         )
     )
 
 
-def driver_plan(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Expected pickups and drivers needed in each hour of the day after ``last``.
+def plan_days(first: dt.date, last: dt.date) -> tuple[dt.date, list[dt.date]]:
+    """The day after a period, and the days to learn from: its weekday in the last four weeks.
 
-    Both are the mean of the same hour on the same weekday over the last four
-    weeks of the period, drivers rounded up; hours without trips count as 0. A
-    period of under a week has no such day, so all its days count.
+    A period of under a week has no such day, so all its days count.
     """
     if last < first:
         raise ValueError("the period ends before it starts")
     plan_date = last + dt.timedelta(days=1)
     weeks = [plan_date - dt.timedelta(days=n) for n in range(7, PLAN_DAYS + 1, 7)]
     days = [d for d in weeks if d >= first] or [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    return plan_date, days
+
+
+def driver_plan(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Expected pickups and drivers needed in each hour of the day after ``last``.
+
+    Both are the mean of the same hour on the same weekday over the last four
+    weeks of the period, drivers rounded up; hours without trips count as 0. See
+    ``plan_days`` for short periods.
+    """
+    plan_date, days = plan_days(first, last)
     day = F.to_date(PICKUP)
     hours = busy_drivers(trips.where(day.between(F.lit(first), F.lit(last))))
     known = (
@@ -122,3 +131,29 @@ def driver_plan(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         mean["trips"].alias("expected_trips"),
         F.ceil(mean["drivers"]).alias("drivers_needed"),
     )
+
+
+def zone_forecast(trips: DataFrame, zones: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Expected pickups on the day after ``last`` per zone, per borough and for the city.
+
+    The mean of the days that ``plan_days`` names, for all known zones and any other
+    with a trip in the period. Every zone uses the same days, so that zones add up to
+    their borough and boroughs to the city, and no total leaves the range of those days.
+    """
+    plan_date, days = plan_days(first, last)
+    day = F.to_date(PICKUP)
+    counts = (
+        trips.where(day.between(F.lit(first), F.lit(last)))
+        .groupBy("PULocationID")
+        .agg((F.count_if(day.isin(days)) / float(len(days))).alias("mean"))
+    )
+    places = zones.select(F.col("LocationID").alias("PULocationID"), "Borough")
+    expected = places.join(counts, "PULocationID", "full").withColumn("mean", F.coalesce("mean", F.lit(0.0)))
+    level = (
+        F.when(F.grouping("PULocationID") == 0, "zone").when(F.grouping("Borough") == 0, "borough").otherwise("city")
+    )
+    return (
+        expected.groupingSets([["Borough", "PULocationID"], ["Borough"], []], "Borough", "PULocationID")
+        .agg(level.alias("level"), F.sum("mean").alias("expected_trips"))
+        .select(F.lit(plan_date).alias("plan_date"), "level", "Borough", "PULocationID", "expected_trips")
+    )

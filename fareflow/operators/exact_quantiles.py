@@ -13,30 +13,39 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from fareflow.workspace import materialize
 
 
-def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float]) -> DataFrame:
-    """One row with an array for each entry of ``values``: its quantiles at ``probs``.
+def group_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    probs: Sequence[float],
+    count: Column | None = None,
+    few_groups: bool = False,
+) -> DataFrame:
+    """The ``keys`` of each group, ``n``, its values, and ``quantiles``, those at ``probs``.
 
-    Interpolates between the values around position p * (n - 1). NULLs are
-    ignored; without other values all quantiles are NULL. Counts the values in a
-    job of its own when called.
+    Interpolates between the values around position p * (n - 1). ``count`` says how
+    often a row counts, once by default. NULL values are ignored, and groups without
+    others have no row; NULL keys form groups. With ``few_groups``, at most some
+    thousands, the ranges to look at are broadcast. Counts the values in a job of its
+    own when called.
     """
-    names = list(values)
+    # as fields of one struct, NULL keys are equal to each other
     counted = (
-        df.select(F.posexplode(F.array(*[v.cast("double") for v in values.values()])).alias("c", "v"))
+        df.select(F.struct(*keys).alias("k"), value.cast("double").alias("v"), (count if count is not None else F.lit(1)).alias("n"))
         .where("v is not null")
-        .groupBy("c", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("k", "v")
+        .agg(F.sum("n").alias("n"))
     )
     # partition numbers follow the order of the ranges
     counted = materialize(
-        counted.repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()), "value-counts"
+        counted.repartitionByRange("k", "v").withColumn("part", F.spark_partition_id()), "value-counts"
     )
-    column = Window.partitionBy("c")
+    group = Window.partitionBy("k")
     ranges = (
-        counted.groupBy("c", "part")
+        counted.groupBy("k", "part")
         .agg(F.sum("n").alias("held"))
-        .withColumn("before", F.sum("held").over(column.orderBy("part")) - F.col("held"))
-        .withColumn("total", F.sum("held").over(column))
+        .withColumn("before", F.sum("held").over(group.orderBy("part")) - F.col("held"))
+        .withColumn("total", F.sum("held").over(group))
     )
     at = F.array(*[F.lit(float(p)) for p in probs])
     wanted = (
@@ -44,25 +53,42 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence
         .withColumn("position", F.col("p") * (F.col("total") - 1))
         .select("*", F.explode(F.array(F.floor("position"), F.ceil("position"))).alias("rank"))
         .where("rank >= before and rank < before + held")
-        .select("c", "part", "before", "i", "position", "rank")
+        .select("k", "part", "before", "total", "i", "position", "rank")
         .distinct()
     )
-    # at most two ranks for each column and probability
-    chosen = counted.join(F.broadcast(wanted.select("c", "part", "before").distinct()), ["c", "part"])
-    upto = F.col("before") + F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
-    ordered = chosen.select("c", "part", "v", "n", upto.alias("upto"))
+    # at most two ranks for each group and probability
+    hint = F.broadcast if few_groups else (lambda side: side)
+    chosen = counted.join(hint(wanted.select("k", "part", "before").distinct()), ["k", "part"])
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("k", "part").orderBy("v"))
+    ordered = chosen.select("k", "part", "v", "n", upto.alias("upto"))
     low, high = F.min_by("v", "rank"), F.max_by("v", "rank")
     share = F.max("position") - F.min("rank")
     found = (
-        ordered.join(F.broadcast(wanted.drop("before")), ["c", "part"])
+        ordered.join(hint(wanted.drop("before")), ["k", "part"])
         .where("rank < upto and rank >= upto - n")
-        .groupBy("c", "i")
-        .agg(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias("q"))
+        .groupBy("k", "i")
+        .agg(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias("q"), F.max("total").alias("n"))
+    )
+    return (
+        found.groupBy("k")
+        .agg(
+            F.max("n").alias("n"),
+            F.array(*[F.max(F.when(F.col("i") == i, F.col("q"))) for i in range(len(probs))]).alias("quantiles"),
+        )
+        .select("k.*", "n", "quantiles")
     )
+
+
+def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float]) -> DataFrame:
+    """One row with an array for each entry of ``values``: its quantiles at ``probs``.
+
+    Interpolates between the values around position p * (n - 1). NULLs are
+    ignored; without other values all quantiles are NULL. Counts the values in a
+    job of its own when called.
+    """
+    columns = df.select(F.posexplode(F.array(*[v.cast("double") for v in values.values()])).alias("c", "v"))
+    found = group_quantiles(columns, ["c"], F.col("v"), probs, few_groups=True)
+    missing = F.array(*[F.lit(None).cast("double")] * len(probs))
     return found.agg(
-        *[
-            F.array(*[F.max(F.when((F.col("c") == c) & (F.col("i") == i), F.col("q"))) for i in range(len(probs))])
-            .alias(name)
-            for c, name in enumerate(names)
-        ]
+        *[F.coalesce(F.max(F.when(F.col("c") == c, F.col("quantiles"))), missing).alias(name) for c, name in enumerate(values)]
     )

@@ -11,10 +11,11 @@ from fareflow.functions.trip import trip_minutes, weekday_name
 from fareflow.functions.values import holds, is_missing
 from fareflow.operators.broadcast import broadcast_if_small
 from fareflow.operators.cleaning import all_of
+from fareflow.operators.exact_quantiles import group_quantiles
 from fareflow.schema import DROPOFF, PICKUP, numeric_columns
 
 
-def _with_zone(sums: DataFrame, zones: DataFrame, zone_id: str, columns: dict[str, str]) -> DataFrame:
+def with_zone(sums: DataFrame, zones: DataFrame, zone_id: str, columns: dict[str, str]) -> DataFrame:
     """Add zone columns under new names; NULL where the table has no such id."""
     dim = zones.select(F.col("LocationID").alias("__loc"), *[F.col(c).alias(n) for c, n in columns.items()])
     return sums.join(broadcast_if_small(dim), F.col(zone_id) == F.col("__loc"), "left").drop("__loc")
@@ -25,7 +26,7 @@ def dropoff_zone_demand(silver: DataFrame, zones: DataFrame) -> DataFrame:
     sums = silver.groupBy("DOLocationID", F.hour(DROPOFF).alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_amount").cast("double")).alias("total_revenue")
     )
-    named = _with_zone(sums, zones, "DOLocationID", {"Borough": "Borough", "Zone": "Zone"})
+    named = with_zone(sums, zones, "DOLocationID", {"Borough": "Borough", "Zone": "Zone"})
     return named.select("DOLocationID", "hour", "Borough", "Zone", "trips", "total_revenue")
 
 
@@ -36,14 +37,12 @@ def trip_duration_by_borough_pair(silver: DataFrame, zones: DataFrame) -> DataFr
     """
     timed = silver.select("PULocationID", "DOLocationID", trip_minutes().alias("minutes")).where("minutes > 0")
     counted = timed.groupBy("PULocationID", "DOLocationID", "minutes").agg(F.count(F.lit(1)).alias("n"))
-    mapped = _with_zone(counted, zones, "PULocationID", {"Borough": "pickup_borough"})
-    mapped = _with_zone(mapped, zones, "DOLocationID", {"Borough": "dropoff_borough"})
-    return (
-        mapped.groupBy("pickup_borough", "dropoff_borough")
-        .agg(F.sum("n").alias("trips"), F.percentile("minutes", F.array(F.lit(0.5), F.lit(0.9)), F.col("n")).alias("q"))
-        .select(
-            "pickup_borough", "dropoff_borough", "trips", F.col("q")[0].alias("median_min"), F.col("q")[1].alias("p90_min")
-        )
+    mapped = with_zone(counted, zones, "PULocationID", {"Borough": "pickup_borough"})
+    mapped = with_zone(mapped, zones, "DOLocationID", {"Borough": "dropoff_borough"})
+    pairs = ["pickup_borough", "dropoff_borough"]
+    found = group_quantiles(mapped, pairs, F.col("minutes"), [0.5, 0.9], count=F.col("n"), few_groups=True)
+    return found.select(
+        *pairs, F.col("n").alias("trips"), F.col("quantiles")[0].alias("median_min"), F.col("quantiles")[1].alias("p90_min")
     )
 
 
@@ -70,7 +69,7 @@ def rejection_report(judged: DataFrame, zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(F.when(~F.isnan(revenue), revenue)).alias("revenue")
     )
     per_borough = (
-        _with_zone(sums, zones, "PULocationID", {"Borough": "Borough"})
+        with_zone(sums, zones, "PULocationID", {"Borough": "Borough"})
         .groupBy("Borough", "outcome")
         .agg(F.sum("n").alias("trips"), F.sum("revenue").alias("revenue"))
     )
@@ -100,7 +99,7 @@ def season_comparison(
         .agg(F.sum("n").alias("n"), F.sum(F.when(paid, F.col("n"))).alias("paid"), F.sum("r").alias("r"))
     )
     months = (
-        _with_zone(sums, zones, "PULocationID", {"Borough": "Borough"})
+        with_zone(sums, zones, "PULocationID", {"Borough": "Borough"})
         .groupBy("month", "Borough")
         .agg(F.sum("n").alias("trips"), F.try_divide(F.sum("r"), F.sum("paid")).alias("avg_revenue"))
     )
@@ -133,7 +132,7 @@ def zone_driver_balance(silver: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("LocationID", "day_of_week", "hour")
         .agg(F.sum("start").alias("starts"), F.sum(1 - F.col("start")).alias("ends"))
     )
-    named = _with_zone(sums, zones, "LocationID", {"Borough": "Borough", "Zone": "Zone"})
+    named = with_zone(sums, zones, "LocationID", {"Borough": "Borough", "Zone": "Zone"})
     return named.select(
         "LocationID", "day_of_week", "hour", "Borough", "Zone", "starts", "ends", (F.col("ends") - F.col("starts")).alias("balance")
     )
@@ -164,7 +163,7 @@ def carbon_report(
     )
     km = F.coalesce(F.sum("d"), F.lit(0.0)) * km_per_unit
     return (
-        _with_zone(sums, zones, "PULocationID", {"Borough": "Borough"})
+        with_zone(sums, zones, "PULocationID", {"Borough": "Borough"})
         .groupBy("month", "Borough")
         .agg(
             F.sum("n").alias("trips"),

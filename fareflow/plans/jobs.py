@@ -12,22 +12,27 @@ without one, to the Spark catalog.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fareflow.functions import trip as X
 from fareflow.operators import (
     cleaning,
+    demand,
     drivers,
     features,
     forecast,
     marts,
     outliers,
     planning,
+    price_spread,
     profiling,
     quality,
     sampling,
     text_ingest,
+    travel,
+    waiting,
 )
 from fareflow.plans import explore, standard, strict, tables
 from fareflow.schema import DOUBLE_COLUMNS, DROPOFF, PICKUP, REQUIRED_COLUMNS, missing_columns
@@ -37,6 +42,9 @@ from fareflow.workspace import materialize, run_folder
 
 JDBC_CONF = "spark.fareflow.jdbc"
 CLIP_RAW = ["fare_amount", "trip_distance"]
+#: The quarter that the trip records cover, and its months.
+QUARTER = (dt.date(2019, 10, 1), dt.date(2019, 12, 31))
+MONTHS = tuple((dt.date(2019, m, 1), dt.date(2019, m, last)) for m, last in ((10, 31), (11, 30), (12, 31)))
 
 
 def publish_target(spark: SparkSession, folder: str):
@@ -353,13 +361,72 @@ def busy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_plan(
     spark: SparkSession,
     data_dir: str,
-    first: dt.date = dt.date(2019, 10, 1),
-    last: dt.date = dt.date(2019, 12, 31),
+    first: dt.date = QUARTER[0],
+    last: dt.date = QUARTER[1],
 ) -> DataFrame:
     """Trips to expect and drivers needed in each hour of the day after the period."""
     return drivers.driver_plan(drivers.real_trips(_trips(spark, data_dir)), first, last)
 
 
+def zone_forecast(
+    spark: SparkSession, data_dir: str, first: dt.date = QUARTER[0], last: dt.date = QUARTER[1]
+) -> DataFrame:
+    """Trips to expect on the day after the period per zone, borough and for the city."""
+    return drivers.zone_forecast(drivers.real_trips(_trips(spark, data_dir)), tables.zones(spark, data_dir), first, last)
+
+
+def driver_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long until the next pickup where a trip ended, per zone and hour of day."""
+    return waiting.driver_idle_time(drivers.real_trips(_trips(spark, data_dir)), tables.zones(spark, data_dir))
+
+
+def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical minutes from every zone to every other, along others where no trip was recorded."""
+    return travel.travel_time_matrix(_silver_rows(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def fare_quantiles_by_period(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] = (*MONTHS, QUARTER)
+) -> DataFrame:
+    """How prices are spread in each period, answered from stored daily summaries alone."""
+    path = f"{run_folder(spark, 'daily-prices')}/daily_prices"
+    layers.write_parquet(price_spread.daily_prices(_silver_rows(spark, data_dir)), path)
+    return price_spread.price_quantiles(layers.read_parquet(spark, path), periods)
+
+
+# ---- hourly demand over all periods -----------------------------------------
+
+def _new_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.trip_demand(_silver_rows(spark, data_dir), *QUARTER)
+
+
+def corrected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly demand table: history and new trips stored, then late corrections worked in."""
+    path = f"{run_folder(spark, 'demand')}/hourly_demand"
+    originals, corrections = demand.originals_and_corrections(tables.load(spark, data_dir, tables.HISTORY))
+    demand.work_in(spark, path, originals.unionByName(_new_demand(spark, data_dir)), load=0)
+    demand.work_in(spark, path, corrections, load=1)
+    return demand.hourly_demand(spark, path)
+
+
+def _demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the hourly demand table, for reports that needn't store it."""
+    history = tables.load(spark, data_dir, tables.HISTORY).select(*demand.CELL, "trips", "revenue")
+    return demand.current(demand.add_up(history.unionByName(_new_demand(spark, data_dir))))
+
+
+def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue by month, weekday, borough and zone, with every subtotal."""
+    return demand.demand_cube(_demand(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def demand_shifts(
+    spark: SparkSession, data_dir: str, first_monday: dt.date = dt.date(2018, 10, 1), weeks: int = 65
+) -> DataFrame:
+    """The weeks in which a zone's demand moved to a lasting new level."""
+    return demand.demand_shifts(_demand(spark, data_dir), first_monday, weeks)
+
+
 # ---- strict profile ---------------------------------------------------------
 
 def bronze_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -655,3 +722,12 @@ def hourly_trip_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = streams.StreamPaths(f"{folder}/hourly_trips", f"{folder}/_checkpoint")
     streams.hourly_counts_stream(_stream_source(spark, data_dir), paths)
     return streams.hourly_counts_table(spark, paths.table)
+
+
+def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones and hours with far more trips than usual the year before, reported by a stream."""
+    folder = run_folder(spark, "stream-surges")
+    paths = streams.StreamPaths(f"{folder}/surge_alerts", f"{folder}/_checkpoint")
+    usual = materialize(streams.usual_demand(tables.load(spark, data_dir, tables.HISTORY)), "usual-demand")
+    streams.surge_alerts_stream(_stream_source(spark, data_dir), usual, paths)
+    return streams.surge_alerts_table(spark, paths.table, tables.zones(spark, data_dir))

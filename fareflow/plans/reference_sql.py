@@ -221,11 +221,12 @@ FROM s LEFT JOIN taxi_zones ON PULocationID = LocationID GROUP BY 1, 2
 _NOT_NEGATIVE = " AND ".join(
     f"coalesce({c} >= 0" + (f" AND NOT {_isnan(c)}" if c in DOUBLE_COLUMNS else "") + ", true)" for c in NUMERIC_COLUMNS
 )
+_REAL_TRIPS = f"""
+SELECT {P} AS p, {D} AS d, PULocationID, DOLocationID FROM (SELECT DISTINCT * FROM trip_records)
+WHERE {_NOT_NEGATIVE} AND coalesce({BUSINESS}, true) AND {D} > {P} AND {D} - {P} <= INTERVAL 1440 MINUTE
+"""
 BUSY_DRIVERS = f"""
-WITH trips AS (
-  SELECT {P} AS p, {D} AS d FROM (SELECT DISTINCT * FROM trip_records)
-  WHERE {_NOT_NEGATIVE} AND coalesce({BUSINESS}, true) AND {D} > {P} AND {D} - {P} <= INTERVAL 1440 MINUTE
-), pieces AS (
+WITH trips AS ({_REAL_TRIPS}), pieces AS (
   SELECT p, d, unnest(generate_series(date_trunc('hour', p), d - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM trips
 ), levels AS (
   SELECT moment, sum(sum(step)) OVER (ORDER BY moment) AS level FROM (
@@ -237,6 +238,61 @@ SELECT h AS hour_start, CAST(any_value(peak) AS BIGINT) AS peak_drivers,
   count(*) FILTER (WHERE p >= h) AS trips_started
 FROM pieces JOIN peaks USING (h) GROUP BY h
 """
+DRIVER_IDLE_TIME = f"""
+WITH trips AS ({_REAL_TRIPS}), waits AS (
+  SELECT t.DOLocationID, CAST(hour(t.d) AS INTEGER) AS hour, epoch(n.p - t.d) / 60 AS wait
+  FROM trips AS t ASOF LEFT JOIN (SELECT DISTINCT PULocationID, p FROM trips) AS n ON t.DOLocationID = n.PULocationID AND t.d <= n.p)
+SELECT DOLocationID, hour, any_value(Borough) AS Borough, any_value(Zone) AS Zone, count(*) AS dropoffs,
+  count(*) - count(wait) AS no_pickup, quantile_cont(wait, 0.5) AS median_wait_min, quantile_cont(wait, 0.9) AS p90_wait_min
+FROM waits LEFT JOIN taxi_zones ON DOLocationID = LocationID GROUP BY 1, 2
+"""
+CORRECTED_DEMAND = f"""
+SELECT trip_date, hour, PULocationID, CAST(sum(n) AS BIGINT) AS trips, sum(r) FILTER (WHERE NOT {_isnan("r")}) AS revenue,
+  CAST(coalesce(sum(n) FILTER (WHERE r IS NULL OR {_isnan("r")}), 0) AS BIGINT) AS trips_without_revenue
+FROM (
+  SELECT trip_date, hour, PULocationID, trips AS n, revenue AS r FROM demand_history
+  UNION ALL SELECT CAST({P} AS DATE), CAST(hour({P}) AS INTEGER), PULocationID, 1, CAST(total_amount AS DOUBLE)
+  FROM ({SILVER_ROWS}) WHERE CAST({P} AS DATE) BETWEEN DATE '2019-10-01' AND DATE '2019-12-31')
+GROUP BY 1, 2, 3 HAVING sum(n) != 0
+"""
+DEMAND_CUBE = f"""
+WITH days AS (
+  SELECT PULocationID, Borough, CAST(date_trunc('month', trip_date) AS DATE) AS month,
+    strftime(trip_date, '%a') AS day_of_week, trips, revenue
+  FROM ({CORRECTED_DEMAND}) LEFT JOIN taxi_zones ON PULocationID = LocationID)
+SELECT CASE WHEN GROUPING(PULocationID) = 0 THEN 'zone' WHEN GROUPING(Borough) = 0 THEN 'borough' ELSE 'city' END AS level,
+  Borough, PULocationID, month, day_of_week, CAST(sum(trips) AS BIGINT) AS trips, sum(revenue) AS revenue
+FROM days GROUP BY GROUPING SETS ((), (Borough), (Borough, PULocationID)), CUBE (month, day_of_week)
+"""
+TRAVEL_TIME_MATRIX = f"""
+WITH RECURSIVE places AS (SELECT LocationID AS id FROM taxi_zones WHERE Borough != 'Unknown'),
+medians AS (
+  SELECT PULocationID AS a, DOLocationID AS b, count(*) AS n, quantile_cont({MINUTES}, 0.5) AS m FROM ({SILVER_ROWS})
+  WHERE PULocationID != DOLocationID AND {MINUTES} > 0 AND {MINUTES} <= 1440
+    AND PULocationID IN (FROM places) AND DOLocationID IN (FROM places) GROUP BY 1, 2),
+chains(a, b, m, steps) USING KEY (a, b) AS (
+  SELECT a, b, m, 1 FROM medians
+  UNION SELECT a, b, min(m), any_value(steps) FROM (
+    SELECT c.a, e.b, c.m + e.m AS m, c.steps + 1 AS steps FROM chains AS c JOIN medians AS e ON c.b = e.a AND c.a != e.b
+      LEFT JOIN recurring.chains AS k ON k.a = c.a AND k.b = e.b WHERE k.m IS NULL OR c.m + e.m < k.m - 1e-9)
+  GROUP BY 1, 2)
+SELECT f.id AS from_zone, t.id AS to_zone, coalesce(x.n, 0) AS trips, coalesce(x.m, c.m) AS minutes
+FROM places AS f JOIN places AS t ON f.id != t.id
+LEFT JOIN medians AS x ON x.a = f.id AND x.b = t.id LEFT JOIN chains AS c ON c.a = f.id AND c.b = t.id
+"""
+SURGE_ALERTS = f"""
+WITH days AS (SELECT isodow(trip_date) AS w, count(DISTINCT trip_date) AS days FROM demand_history GROUP BY 1),
+usual AS (
+  SELECT PULocationID, isodow(trip_date) AS w, hour, sum(trips) / any_value(days) AS usual
+  FROM demand_history JOIN days ON w = isodow(trip_date) GROUP BY 1, 2, 3),
+hours AS (
+  SELECT date_trunc('hour', {P}) AS hour_start, PULocationID, count(*) AS trips FROM ({SILVER_ROWS})
+  WHERE {P} IS NOT NULL GROUP BY 1, 2)
+SELECT hour_start, h.PULocationID, Borough, Zone, trips, CAST(coalesce(usual, 0) AS DOUBLE) AS usual_trips
+FROM hours AS h LEFT JOIN usual AS u ON u.PULocationID = h.PULocationID AND w = isodow(hour_start) AND u.hour = hour(hour_start)
+LEFT JOIN taxi_zones ON h.PULocationID = LocationID
+WHERE trips >= 2 * coalesce(usual, 0) AND trips - coalesce(usual, 0) >= 3
+"""
 SILVER_CHECKS = f"""
 SELECT 'fare_non_negative' AS rule, count(*) FILTER (WHERE NOT coalesce(fare_amount >= 0 AND NOT {_isnan("fare_amount")}, false)) AS violations FROM ({SILVER_ROWS})
 UNION ALL SELECT 'distance_positive', count(*) FILTER (WHERE NOT coalesce(trip_distance > 0 AND NOT {_isnan("trip_distance")}, false)) FROM ({SILVER_ROWS})

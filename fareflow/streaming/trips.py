@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fareflow.functions.trip import trip_date
 from fareflow.operators import cleaning
+from fareflow.operators.broadcast import broadcast_if_small
+from fareflow.operators.planning import with_zone
 from fareflow.schema import EHAIL_FEE, PICKUP, RAW_SCHEMA, require_columns
 
 BATCH_COLUMN = "batch_id"
@@ -163,3 +165,61 @@ def hourly_counts_table(spark: SparkSession, table: str) -> DataFrame:
     return latest_changes(spark, table, ["window_start"]).select(
         "window_start", "window_end", "trips", "revenue"
     )
+
+
+def usual_demand(history: DataFrame) -> DataFrame:
+    """Mean ``usual_trips`` of each zone in each hour of the week, from hourly counts.
+
+    The mean is over all dates of that weekday on which anything was counted anywhere.
+    """
+    day = F.weekday("trip_date")
+    dates = history.select("trip_date").distinct().groupBy(day.alias("weekday")).agg(F.count(F.lit(1)).alias("days"))
+    sums = history.groupBy("PULocationID", day.alias("weekday"), "hour").agg(F.sum("trips").alias("n"))
+    return sums.join(broadcast_if_small(dates), "weekday").select(
+        "PULocationID", "weekday", "hour", (F.col("n") / F.col("days")).alias("usual_trips")
+    )
+
+
+def surge_alerts_stream(
+    trips: DataFrame,
+    usual: DataFrame,
+    paths: StreamPaths,
+    factor: float = 2.0,
+    extra: float = 3.0,
+    available_now: bool = True,
+    timeout: float | None = None,
+):
+    """Report each zone and hour with far more pickups than usual, while they still arrive.
+
+    An hour is reported by the first micro-batch that brings it to ``factor`` times
+    the usual trips and ``extra`` more, and again whenever its count grows. Without a
+    watermark, late rows count and rows dated years ahead hold nothing up; the state
+    is one number for each zone and hour. ``usual`` is read by every batch.
+    """
+    valid = cleaning.business_rules(cleaning.non_negative_rows(trips)).filter(F.col(PICKUP).isNotNull())
+    counts = valid.groupBy(F.window(PICKUP, "1 hour").start.alias("hour_start"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    write = _changelog_writer(paths.table)
+    levels = broadcast_if_small(usual)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+        known = timed.join(levels, ["PULocationID", "weekday", "hour"], "left")
+        known = known.withColumn("usual_trips", F.coalesce("usual_trips", F.lit(0.0)))
+        surges = (F.col("trips") >= factor * F.col("usual_trips")) & (F.col("trips") - F.col("usual_trips") >= extra)
+        write(known.where(surges).select("hour_start", "PULocationID", "trips", "usual_trips"), batch_id)
+
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(report)
+    )
+    return _run(writer, available_now, timeout)
+
+
+def surge_alerts_table(spark: SparkSession, table: str, zones: DataFrame) -> DataFrame:
+    """The latest report of every alert, with the zone's borough and name."""
+    latest = latest_changes(spark, table, ["hour_start", "PULocationID"])
+    named = with_zone(latest, zones, "PULocationID", {"Borough": "Borough", "Zone": "Zone"})
+    return named.select("hour_start", "PULocationID", "Borough", "Zone", "trips", "usual_trips")

@@ -48,6 +48,11 @@ CASES = {
     "zone_driver_balance": R.ZONE_DRIVER_BALANCE,
     "carbon_report": R.CARBON_REPORT,
     "silver_checks": R.SILVER_CHECKS,
+    "driver_idle_time": R.DRIVER_IDLE_TIME,
+    "demand_cube": R.DEMAND_CUBE,
+    "corrected_demand": R.CORRECTED_DEMAND,
+    "travel_time_matrix": R.TRAVEL_TIME_MATRIX,
+    "surge_alerts": R.SURGE_ALERTS,
     "bronze_strict": R.BRONZE_STRICT,
     "parquet_sink": R.BRONZE_STRICT,
     "parquet_scan": R.BRONZE_STRICT,

@@ -1,5 +1,7 @@
 """Streaming jobs: results after restarts equal the batch results."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import cleaning, marts
 from fareflow.plans import standard
 from fareflow.streaming import trips as streams
+from tests.trips import trip, trips
 
 
 def _land(source_dir, table, parts, first, last):
@@ -66,3 +69,30 @@ def test_daily_and_hourly_counts_survive_restarts(spark, tmp_path, landing):
     assert got.count() == want_hourly.count() and valid.count() == got.agg(F.sum("trips")).first()[0]
     joined = got.join(want_hourly.withColumnRenamed("trips", "t2").withColumnRenamed("revenue", "r2"), ["window_start", "window_end"])
     assert joined.filter((F.col("trips") != F.col("t2")) | (F.abs(F.col("revenue") - F.col("r2")) > 1e-6)).count() == 0
+
+
+def test_surges_are_reported_while_trips_arrive(spark, tmp_path):
+    """Made-up trips: three hours in one zone, arriving out of order in two files."""
+    source = str(tmp_path / "landing")
+    day = dt.datetime(2021, 7, 5)  # a Monday
+
+    def land(*hours):
+        rows = [trip(lpep_pickup_datetime=day.replace(hour=h, minute=m), PULocationID=1) for h, n in hours for m in range(n)]
+        ahead = trip(lpep_pickup_datetime=day.replace(year=2040), PULocationID=1)
+        trips(spark, [*rows, ahead, trip(total_amount=-1.0)]).coalesce(1).write.mode("append").parquet(source)
+
+    counts = [(dt.date(2020, 7, d), 8, 1, 4) for d in (6, 13)] + [(dt.date(2020, 7, 20), 9, 2, 1)]
+    usual = streams.usual_demand(spark.createDataFrame(counts, "trip_date date, hour int, PULocationID int, trips long"))
+    assert {tuple(r) for r in usual.collect()} == {(1, 0, 8, 8 / 3), (2, 0, 9, 1 / 3)}
+    zones = spark.createDataFrame([(1, "A", "one")], "LocationID int, Borough string, Zone string")
+    paths = streams.StreamPaths(str(tmp_path / "alerts"), str(tmp_path / "ckpt"))
+
+    def alerts():
+        streams.surge_alerts_stream(streams.trip_stream(spark, source), usual, paths)
+        found = streams.surge_alerts_table(spark, paths.table, zones).collect()
+        return {r["hour_start"].hour: (r["Borough"], r["trips"], round(r["usual_trips"], 3)) for r in found}
+
+    land((8, 5), (10, 3))
+    assert alerts() == {10: ("A", 3, 0.0)}
+    land((10, 1), (8, 1), (11, 2))
+    assert alerts() == {8: ("A", 6, 2.667), 10: ("A", 4, 0.0)}
