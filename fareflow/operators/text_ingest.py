@@ -77,14 +77,16 @@ def _text_name(name: str) -> str:
 def judge_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed trip columns plus ``__status`` and ``reason`` for every line.
 
-    ``keep_text`` also keeps each line's original fields (for quarantine), so
-    one pass of parsing serves both the accepted trips and the quarantine.
+    ``keep_text`` also keeps the original fields of quarantined lines, so one pass of
+    parsing serves both the accepted trips and the quarantine.
     """
     typed, status, reason = _judgment()
     text = [_raw(c).alias(_text_name(c)) for c in RAW_COLUMNS] if keep_text else []
-    return _with_trimmed(lines).select(
+    judged = _with_trimmed(lines).select(
         _raw(TEXT_ID), _raw(TEXT_FILE), *typed.values(), status.alias(_STATUS), reason.alias("reason"), *text
     )
+    bad = F.col(_STATUS) == QUARANTINED
+    return judged.withColumns({_text_name(c): F.when(bad, F.col(_text_name(c))) for c in RAW_COLUMNS}) if keep_text else judged
 
 
 def quarantine_of(judged: DataFrame) -> DataFrame:

@@ -458,14 +458,13 @@ def _explore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_explore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and check (raising before anything is stored), store as Parquet,
-    publish the stored rows as ``taxi_trips``; return them."""
+    """Clean, store as Parquet unless a row fails the checks, and publish the stored
+    rows as ``taxi_trips``; return them."""
     folder = run_folder(spark, "explore")
     output = f"{folder}/taxi_trips"
-    cleaned = _explore(spark, data_dir)
-    quality.enforce(quality.feature_checks(cleaned))
-    layers.write_parquet(cleaned, output)
-    stored = layers.read_parquet(spark, output)
+    stored = layers.write_checked(
+        _explore(spark, data_dir), output, lambda rows: quality.enforce(quality.feature_checks(rows))
+    )
     relational.publish_stored(spark, publish_target(spark, folder), "taxi_trips", output)
     return stored
 

@@ -68,11 +68,9 @@ def run_bronze(raw: DataFrame, out: StrictOutputs) -> None:
 
 
 def run_silver(spark: SparkSession, out: StrictOutputs) -> DataFrame:
-    """Build silver from the stored bronze, check it, store it; return the stored rows."""
+    """Build silver from the stored bronze; return the stored rows, or raise and keep the old ones."""
     silver = silver_strict(layers.read_parquet(spark, out.bronze))
-    quality.enforce(quality.silver_checks(silver))
-    layers.write_parquet(silver, out.silver)
-    return layers.read_parquet(spark, out.silver)
+    return layers.write_checked(silver, out.silver, lambda rows: quality.enforce(quality.silver_checks(rows)))
 
 
 def publish_strict(spark: SparkSession, raw: DataFrame, out: StrictOutputs, target) -> DataFrame:

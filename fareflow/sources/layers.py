@@ -7,7 +7,8 @@ on the classpath. Overwrites are unpartitioned unless a layout is asked for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -57,6 +58,28 @@ def write_parquet(df: DataFrame, path: str) -> None:
     write_layer(df, path, "parquet")
 
 
+def write_checked(df: DataFrame, path: str, check: Callable[[DataFrame], None]) -> DataFrame:
+    """Replace a Parquet folder with ``df`` if its rows pass ``check``; return the stored rows.
+
+    ``df`` is computed once, into a folder beside ``path``, and ``check`` gets what is
+    stored there. If it raises, the rows are removed and ``path`` stays as it was. A new
+    folder then takes its place by renaming; an existing one is overwritten from it.
+    """
+    spark = df.sparkSession
+    beside = f"{path.rstrip('/')}-unchecked-{uuid.uuid4().hex[:12]}"
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    files = paths(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        df.write.parquet(beside)
+        stored = spark.read.parquet(beside)
+        check(stored)
+        if files.exists(paths(path)) or not files.rename(paths(beside), paths(path)):
+            write_parquet(stored, path)
+    finally:
+        files.delete(paths(beside), True)  # only if it is still there
+    return read_parquet(spark, path)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return read_layer(spark, path, "parquet")
 

@@ -1,5 +1,9 @@
 """Stage jobs of the standard and strict profiles: rerun and resume."""
 
+import os
+
+import pytest
+
 from fareflow.plans import standard, strict, tables
 from fareflow.sources import layers, relational
 
@@ -52,3 +56,21 @@ def test_publish_strict_counts(spark, data_root, tmp_path):
     assert counts["silver_taxi_trips"] == silver.count()
     daily = spark.table("default.gold_daily_trips")
     assert daily.agg({"daily_trip_count": "sum"}).first()[0] == counts["silver_taxi_trips"]
+
+
+def test_rows_that_fail_a_check_are_never_published(spark, scratch):
+    """Made-up rows: a bad batch between two good ones."""
+    path = f"{scratch}/silver/trips"
+
+    def check(rows):
+        if rows.where("id < 0").count():
+            raise ValueError("negative id")
+
+    assert layers.write_checked(spark.range(3), path, check).count() == 3
+    with pytest.raises(ValueError, match="negative id"):
+        layers.write_checked(spark.range(-1, 9), path, check)
+    assert spark.read.parquet(path).count() == 3
+    assert layers.write_checked(spark.range(5), path, check).count() == 5
+    with pytest.raises(ValueError):
+        layers.write_checked(spark.range(-1, 9), f"{scratch}/silver/new", check)
+    assert os.listdir(f"{scratch}/silver") == ["trips"]
