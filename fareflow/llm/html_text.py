@@ -20,11 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown or isn't text.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas textarea select".split())
+HIDDEN = frozenset(
+    "script style noscript template head title svg iframe object canvas textarea select annotation annotation-xml".split()
+)
 #: Elements that stand in a line of text; every other one starts a new block.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
-    "sup time tt u var wbr".split()
+    "sup time tt u var wbr "
+    # parts of formulas
+    "math merror mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext "
+    "munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that close an open paragraph.
@@ -46,8 +51,19 @@ BOILERPLATE_NAMES = re.compile(
     r"reply|toolbar|copyright|legal|disclaimer|skip\w*|complementary|contentinfo|navigation)(?=$|[\s_-]|\d)",
     re.I,
 )
+#: Class names that say how a page is laid out, such as has-sidebar or comments-open, not what an element holds.
+LAYOUT_NAMES = re.compile(
+    r"(?:^|(?<=\s))(?:(?:has|no|with|without|is|show|hide|sticky|fixed)[-_]\S+|"
+    r"\S+[-_](?:open|opened|closed|enabled|disabled|active|inactive|on|off|left|right|visible))(?=$|\s)",
+    re.I,
+)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article\w*|content|main\w*|post|entry|story|body|text)(?=$|[\s_-]|\d)", re.I)
 
+#: Elements that mark where the page's own text is.
+ANCHORS = frozenset(("h1", "article", "main"))
+#: Words of a paragraph that counts as running text, and of running text that needs no such element.
+PARAGRAPH_WORDS, LONG_TEXT_WORDS = 10, 100
+
 #: Smoothness: cost of labelling neighbours, and blocks of one parent, apart.
 NEIGHBOUR_COST = 0.6
 SIBLING_COST = 0.9
@@ -67,35 +83,44 @@ class Element:
     number: int
     weight: float = 0.0
     hidden: bool = False
-    landmark: bool = False
+    named: tuple[int, ...] = ()  # the elements around it, and itself, whose class says boilerplate
+    boilerplate: bool = False  # in an element whose own name says so
 
 
 @dataclass
 class TextBlock:
     parent: int
     weight: float
+    named: tuple[int, ...] = ()
+    boilerplate: bool = False
+    anchored: bool = False
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _attributes(name: str, text: str) -> tuple[float, bool]:
-    weight, hidden = ELEMENT_WEIGHT.get(name, 0.0), False
+def _attributes(name: str, text: str, plain: bool) -> tuple[float, bool, bool]:
+    """Weight in favour of content, whether it's hidden, and whether its class says boilerplate.
+
+    Of a ``plain`` element such a class is ignored.
+    """
+    weight, hidden, named = ELEMENT_WEIGHT.get(name, 0.0), False, False
     for m in _NAMES.finditer(text):
         key, value = m[1].lower(), (m[2] or "").strip("\"'")
         if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or key == "style" and _INVISIBLE.search(value):
             hidden = True
         elif key in ("class", "id", "role") and name not in ("html", "body"):
-            if BOILERPLATE_NAMES.search(value):
-                weight -= 9.0
+            if BOILERPLATE_NAMES.search(LAYOUT_NAMES.sub("", value)):
+                named = True
+                weight -= 0.0 if plain else 9.0
             elif CONTENT_NAMES.search(value):
                 weight += 2.0
-    return weight, hidden
+    return weight, hidden, named and not plain
 
 
-def text_blocks(page: str) -> list[TextBlock]:
+def text_blocks(page: str, plain: frozenset[int] = frozenset()) -> list[TextBlock]:
     """Visible text in page order, one block for each run between block elements.
 
-    Forgives what browsers forgive: unclosed elements and quotes, stray end tags.
+    ``plain`` are the numbers of elements whose class says nothing about their text. Forgives what browsers forgive: unclosed elements and quotes, stray end tags.
     """
     stack = [Element("", 0)]
     found: list[TextBlock] = []
@@ -112,7 +137,9 @@ def text_blocks(page: str) -> list[TextBlock]:
             if text.isspace():
                 return
             holder = next(e for e in reversed(stack) if e.name not in INLINE)
-            current = TextBlock(holder.number, stack[-1].weight)
+            inner = stack[-1]
+            anchored = any(e.name in ANCHORS for e in stack)
+            current = TextBlock(holder.number, inner.weight, inner.named, inner.boilerplate, anchored)
             found.append(current)
         current.text.append(text)
         if links:
@@ -168,12 +195,23 @@ def text_blocks(page: str) -> list[TextBlock]:
                     close(other, LISTS)
             if name in VOID:
                 continue
-            weight, hidden = _attributes(name, m[3]) if m[3] or name in ELEMENT_WEIGHT else (0.0, False)
             outer = stack[-1]
             number += 1
+            weight, hidden, named = 0.0, False, False
+            if m[3] or name in ELEMENT_WEIGHT:
+                weight, hidden, named = _attributes(name, m[3], number in plain)
             # the innermost landmark of boilerplate outweighs content around it
             total = weight + (min(outer.weight, 0) if weight < 0 else outer.weight)
-            stack.append(Element(name, number, max(-18.0, min(total, 6.0)), outer.hidden or hidden or name in HIDDEN))
+            stack.append(
+                Element(
+                    name,
+                    number,
+                    max(-18.0, min(total, 6.0)),
+                    outer.hidden or hidden or name in HIDDEN,
+                    (*outer.named, number) if named else outer.named,
+                    outer.boilerplate or ELEMENT_WEIGHT.get(name, 0.0) < 0,
+                )
+            )
             links += name == "a"
             if name in _RAW:
                 at = _RAW[name].search(page, at).start()
@@ -188,6 +226,33 @@ def content_weight(text: str, linked: int, weight: float) -> float:
     return weight + 0.2 + min(words, 40) / 20 + min(marks, 4) / 4 - 4.0 * share - (text[:1] in "©|»") * 2
 
 
+def wrappers(found: list[tuple[str, TextBlock]]) -> set[int]:
+    """Elements with a boilerplate class that hold the page's running text all the same.
+
+    That is one with a title, an article or long text, where all elements without such
+    a class have a twentieth of its text at most.
+    """
+    inside: dict[int, int] = {}
+    anchored: set[int] = set()
+    outside = 0
+    for text, block in found:
+        if not block.named and block.boilerplate:
+            continue
+        words = text.count(" ") + 1
+        running = words if words >= PARAGRAPH_WORDS and 2 * block.linked < len(text) and not block.boilerplate else 0
+        if block.named:
+            inside[block.named[0]] = inside.get(block.named[0], 0) + running
+            if block.anchored:
+                anchored.add(block.named[0])
+        else:
+            outside += running
+    if not inside:
+        return set()
+    most = max(inside, key=lambda number: (number in anchored, inside[number]))
+    needed = 1 if most in anchored else LONG_TEXT_WORDS
+    return {most} if inside[most] >= max(needed, 20 * outside) else set()
+
+
 def minimum_cut(source: list[float], sink: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes stay on the source's side of the cheapest cut.
 
@@ -230,11 +295,17 @@ def main_text(page: str | None) -> str:
 
     A null, empty or textless page gives an empty text.
     """
-    found = []
-    for block in text_blocks(page or ""):
-        text = " ".join("".join(block.text).split())
-        if text:
-            found.append((text, block))
+    plain: set[int] = set()
+    while True:
+        found = []
+        for block in text_blocks(page or "", frozenset(plain)):
+            text = " ".join("".join(block.text).split())
+            if text:
+                found.append((text, block))
+        more = wrappers(found)
+        if not more:
+            break
+        plain |= more
     weights = [content_weight(text, block.linked, block.weight) for text, block in found]
     if all(w > 0 for w in weights):
         return " ".join(text for text, _ in found)
@@ -252,7 +323,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for each row of ``pages``, from its whole ``html``."""
+    """``page_id, url, text, n_chars`` for each row of ``pages``, from its whole ``html``.
+
+    Rows that repeat are answered each; ids and addresses may be null.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,6 +28,36 @@ def test_main_text():
         assert html_text.main_text(empty) in ("", "<")
 
 
+PARAGRAPH = "The river rose again last night, and people moved their boats to the upper quay before dawn."
+
+
+@pytest.mark.parametrize("inner", ["{}", "<article><h1>The flood</h1>{}</article>"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "content has-sidebar", "site no-sidebar", "sticky-header site", "main-content search-enabled", "post comments-open",
+        "legal-news", "wrapper with-banner", "page",
+    ],
+)
+def test_an_article_is_kept_whatever_its_wrapper_is_called(name, inner):
+    """A made-up page with a sidebar in the wrapper and comments after it."""
+    text = inner.format(f"<p>{PARAGRAPH}</p>" * 9)
+    page = f"""<body><nav><a href=/>Home</a></nav><div class="{name}">{text}<div class="sidebar"><p>{PARAGRAPH}</p></div></div>
+    <section class="comments"><p>{PARAGRAPH}</p></section><footer>&copy; us</footer></body>"""
+    title = "The flood " if "h1" in inner else ""
+    assert html_text.main_text(page) == title + " ".join([PARAGRAPH] * 9)
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    page = f"<body><article><h1>Short</h1><p>{PARAGRAPH}</p></article><div class=comments>{f'<p>{PARAGRAPH}</p>' * 15}</div>"
+    assert html_text.main_text(page) == f"Short {PARAGRAPH}"
+
+
+def test_formulas_are_text():
+    page = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds in all of these cases.</p>"
+    assert html_text.main_text(page) == "So x=2 holds in all of these cases."
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = random.Random(4)
     for _ in range(40):
