@@ -35,8 +35,12 @@ _WORDS = regex.compile(
 _LATIN_END = "\u0250"
 
 
+#: Longer runs without a space hardly return, and would fill the memory.
+CACHED_CHARS = 64
+
+
 class WordCache(dict):
-    """Results by word, computed on first use; keeps the words of late in bounded memory."""
+    """Results by word, computed on first use; keeps the shorter words of late."""
 
     def __init__(self, compute: Callable[[str], bytes], limit: int = CACHED_WORDS):
         super().__init__()
@@ -46,6 +50,8 @@ class WordCache(dict):
         found = self.older.get(word)
         if found is None:
             found = self.compute(word)
+            if len(word) > CACHED_CHARS:
+                return found
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()

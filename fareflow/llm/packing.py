@@ -3,9 +3,7 @@
 Documents longer than a sequence are cut; all pieces are then packed by online
 best fit with a fixed number of open sequences. A bitset holds one bit for each
 amount of free space that an open sequence has, so the tightest fit is its
-lowest bit from the piece's length on. When too many are open, the fullest closes;
-with the usual share of tokens for a task that many never are, so the limit only
-guards the memory of larger tasks.
+lowest bit from the piece's length on. When too many are open, the fullest closes.
 """
 
 from __future__ import annotations
@@ -26,7 +24,8 @@ from fareflow.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
-OPEN_SEQUENCES = 65_536
+#: Open sequences of a task. Those that close are nearly full, so more save next to none.
+OPEN_SEQUENCES = 256
 #: Tokens packed by one task. A task leaves at most a few sequences half empty.
 TASK_TOKENS = 100_000_000
 
@@ -146,7 +145,8 @@ def pack(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces; read ``found`` twice, so store it first.
 
-    Each task packs its own share of the pieces, dealt by a hash, longest first.
+    Each task packs its own share of the pieces, dealt by a hash, one after another.
+    Rows that repeat are pieces of their own. An empty table gives no rows.
     """
     total = found.agg(F.sum("length")).first()[0] or 0
     parts = max(1, ceil(total / task_tokens))
@@ -167,7 +167,7 @@ def pack(
 
     # the key is the partition's own number, so that ids stay unique without a second pass
     dealt = found.repartition(parts, F.xxhash64("doc_id", "piece", "start")).withColumn("part", F.spark_partition_id())
-    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(
+    return dealt.sortWithinPartitions("doc_id", "piece", "start").mapInArrow(
         run, f"{PIECES}, sequence_id long, offset long"
     )
 

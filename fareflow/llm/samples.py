@@ -12,13 +12,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: str, size: int, balanced: bool = True, max_chars: int = 20_000
+    docs: DataFrame, labels: DataFrame, label: str, size: int, balanced: bool = True
 ) -> tuple[list[str], list[int]]:
     """Up to ``size`` texts with their value, 0 or 1, of ``labels[label]``.
 
     Half of them for each value, or in the labels' own shares. Which documents
     are taken depends on a hash of their id alone. Only the ids drawn, at most
-    ``size``, are broadcast; at most ``max_chars`` characters of each text are used.
+    ``size``, are broadcast. Texts are taken whole, as a label may be due to any part.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col(label).cast("int").alias("_label")
@@ -28,7 +28,7 @@ def labelled_texts(
     ids = drawn[0].unionByName(drawn[-1]).dropDuplicates(["doc_id"])
     rows = (
         docs.where(F.col("text").isNotNull())
-        .select("doc_id", F.substring("text", 1, max_chars).alias("_text"))
+        .select("doc_id", F.col("text").alias("_text"))
         .join(F.broadcast(ids), "doc_id")
         .select("doc_id", "_text", "_label")
         .collect()

@@ -20,8 +20,8 @@ from fareflow.llm.samples import labelled_texts
 from fareflow.llm.textblocks import Block, blocks
 
 WINDOW = 16
-#: Words between the starts of two windows; neighbours overlap by the rest.
-STEP = 12
+#: Words between the starts of two windows. Any eleven words in a row lie whole in one.
+STEP = 6
 THRESHOLD = 0.3
 #: Labelled documents that the network is fitted on, at most.
 SAMPLE = 6000

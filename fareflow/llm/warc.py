@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import lru_cache
+from math import ceil
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -37,10 +38,28 @@ MIN_REVISIT_BYTES = 100
 BLOCK_LINES = 1000
 ARCHIVE_BYTES = 1 << 30
 
+#: Record bytes that one task reads back.
+READ_BYTES = 64 << 20
+#: Stands for a missing page id in keys.
+NO_ID = -(1 << 63)
+
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE = "urn:x-page:"
 
 
+def store_address(folder: str) -> str:
+    """The folder as ``pyarrow.fs`` names it, which doesn't know all schemes that Spark takes."""
+    scheme, _, rest = folder.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"/dbfs/{rest.lstrip('/')}" if scheme == "dbfs" else folder
+
+
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store of a folder, and the path in it."""
+    return fs.FileSystem.from_uri(store_address(folder))
+
+
 def url_key(url: str | None) -> str:
     """The sort key of a URL: host labels reversed, then port, path and query, no scheme or fragment."""
     url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", (url or "").strip())
@@ -64,7 +83,7 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{_PAGE}{page_id}>",
+        f"WARC-Record-ID: <{uuid.uuid4().urn if page_id == NO_ID else f'{_PAGE}{page_id}'}>",
         f"WARC-Target-URI: {address}",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha256:{digest}",
@@ -78,7 +97,7 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
 
 @dataclass
 class Capture:
-    page_id: int
+    page_id: int | None
     url: str
     kind: str
     digest: str
@@ -92,7 +111,11 @@ def parse(data: bytes) -> Capture:
     head, _, rest = zlib.decompress(data, wbits=31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    name = lambda field: int(fields[field].strip("<>").removeprefix(_PAGE))
+
+    def name(field: str) -> int | None:
+        urn = fields[field].strip("<>")
+        return int(urn.removeprefix(_PAGE)) if urn.startswith(_PAGE) else None
+
     if fields["WARC-Type"] == "revisit":
         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
@@ -102,24 +125,26 @@ def parse(data: bytes) -> Capture:
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write every page with an id as a record; return where each record lies.
+    """Write every page as a record; return where each record lies.
 
     Among equal payloads of at least ``MIN_REVISIT_BYTES`` bytes the smallest
     ``page_id`` is the response that the others revisit. A null ``html`` is an
-    empty payload. Returns ``url_key, page_id, file, offset, length``, stored.
+    empty payload. Pages without an id get a record id of their own, and no other
+    page revisits them. Returns ``url_key, page_id, file, offset, length``, stored,
+    with ``NO_ID`` for a missing id.
     """
-    rows = pages.where("page_id is not null").select(
-        F.col("page_id").cast("long"), "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload")
+    rows = pages.select(
+        F.coalesce(F.col("page_id").cast("long"), F.lit(NO_ID)).alias("page_id"), "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload")
     )
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     large = rows.where(F.length("payload") >= MIN_REVISIT_BYTES).select("page_id", "digest")
-    first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    first = large.groupBy("digest").agg(F.min(F.nullif("page_id", F.lit(NO_ID))).alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to")
     rows = rows.join(revisits.distinct(), ["page_id", "digest"], "left")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         store.create_dir(root, recursive=True)
         out, path, at = None, "", 0
         for batch in batches:
@@ -154,7 +179,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         lines: list[tuple] = []
         directory: list[tuple] = []
         out, at = None, 0
@@ -194,7 +219,7 @@ class Reader:
     """Finds and reads captures by key; keeps the last index block and some open files."""
 
     def __init__(self, folder: str, files: list[tuple[str, int, str]]):
-        self.store, self.root = fs.FileSystem.from_uri(folder)
+        self.store, self.root = file_store(folder)
         self.files, self.keys = files, [f[:2] for f in files]
         self.open = lru_cache(32)(lambda file: self.store.open_input_file(f"{self.root}/{file}"))
         self.directory = lru_cache(4)(self._directory)
@@ -223,11 +248,17 @@ class Reader:
                     yield parse(self.open(archive).read_at(length, offset))
 
 
-def read_back(wanted: DataFrame, folder: str, files: list[tuple[str, int, str]]) -> DataFrame:
+def read_back(
+    captures: DataFrame, folder: str, files: list[tuple[str, int, str]], task_bytes: int = READ_BYTES
+) -> DataFrame:
     """Look up captures by ``url_key, page_id`` and read their records.
 
     Requests are sorted, so a task reads each index block and directory about once.
+    The records' ``length`` sets the number of tasks: one for each ``task_bytes``, and
+    as many as run at once.
     """
+    total = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, ceil(total / task_bytes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(folder, files)
@@ -243,7 +274,7 @@ def read_back(wanted: DataFrame, folder: str, files: list[tuple[str, int, str]])
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    keys = wanted.select("url_key", "page_id").distinct().repartitionByRange("url_key", "page_id")
+    keys = captures.select("url_key", "page_id").distinct().repartitionByRange(tasks, "url_key", "page_id")
     return keys.sortWithinPartitions("url_key", "page_id").mapInArrow(
         run,
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long",

@@ -88,6 +88,35 @@ def test_page_table(spark, pages):
     assert html_text.extract(pages.where("false")).count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark):
+    page = "<p>" + "the same text on several pages " * 9
+    rows = [(None, "http://a.example/", page), (None, "http://a.example/", page), (None, None, "alone " * 50), (7, "b", page), (3, "c", page), (None, None, None)]
+    found = warc.archive(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    kinds = sorted(((r["page_id"] or 0, r["record_type"], r["refers_to"], r["payload_bytes"]) for r in found), key=str)
+    size = len(page)
+    assert kinds == sorted(
+        [(3, "response", None, size), (7, "revisit", 3, size), *[(0, "revisit", 3, size)] * 2, (0, "response", None, 300), (0, "response", None, 0)],
+        key=str,
+    )
+
+
+def test_archives_are_read_back_by_size(spark, scratch):
+    rows = spark.range(300).selectExpr("id page_id", "'http://a.example/' || id url", "repeat(sha2(string(id), 256), 40) html")
+    captures = warc.write_archives(rows, scratch)
+    files = warc.write_index(captures, scratch)
+    total = sum(r["length"] for r in captures.collect())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    parts = warc.read_back(captures, scratch, files, task_bytes=total // 40).rdd.getNumPartitions()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert 40 <= parts <= 42
+
+
+def test_folders_may_have_the_schemes_of_spark(scratch):
+    assert warc.store_address("s3a://bucket/a/b") == "s3://bucket/a/b"
+    assert warc.store_address("dbfs:/a/b") == "/dbfs/a/b"
+    assert warc.file_store(f"file://{scratch}")[1] == scratch
+
+
 def test_archives_give_every_page_back(pages):
     found = sorted(warc.archive(pages).collect(), key=lambda r: r["page_id"])
     rows = sorted(pages.collect(), key=lambda r: r["page_id"])
