@@ -22,6 +22,8 @@ from fareflow.llm.textblocks import Block, blocks
 WINDOW = 16
 #: Words between the starts of two windows. Any eleven words in a row lie whole in one.
 STEP = 6
+#: The same while training, where each text only gives one or two windows to learn from.
+TRAINING_STEP = 12
 THRESHOLD = 0.3
 #: Labelled documents that the network is fitted on, at most.
 SAMPLE = 6000
@@ -67,17 +69,17 @@ def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.searchsorted(starts, block.text_ends) - np.searchsorted(starts, block.text_starts)
 
 
-def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(counts: np.ndarray, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
     """Word positions of all windows, -1 where a short text has no word; texts of the windows.
 
     The last window of a text ends with it, so every word is in a full window
     unless the text itself is shorter.
     """
-    per_text = np.maximum(1, -(-(counts - WINDOW + STEP) // STEP))
+    per_text = np.maximum(1, -(-(counts - WINDOW + step) // step))
     text = np.repeat(np.arange(len(counts)), per_text)
     within = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     size = counts[text]
-    at = np.maximum(np.minimum(within * STEP, size - WINDOW), 0)[:, None] + np.arange(WINDOW)
+    at = np.maximum(np.minimum(within * step, size - WINDOW), 0)[:, None] + np.arange(WINDOW)
     first = (np.cumsum(counts) - counts)[text]
     return np.where(at < size[:, None], at + first[:, None], -1), text
 
@@ -131,19 +133,26 @@ class Scorer:
         self.words = np.concatenate([words, missing], axis=1).astype(np.float32)
         self.affixes = np.concatenate([affixes, np.zeros((2, 1, 3 * HIDDEN))], axis=1).astype(np.float32)
 
+    def windows(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The score of each window of words, given in the order of the text."""
+        scores = np.empty(len(at), np.float32)
+        for a in range(0, len(at), _CHUNK):
+            part = at[a : a + _CHUNK].T
+            # neighbouring windows share words, so each word's gates are added up once
+            last = int(part.max()) + 1
+            first = int(np.where(part < 0, last, part).min())
+            word, head, tail = keys[:, first:last]
+            gates = self.words[:, np.append(word, WORDS)]
+            gates[:, :-1] += self.affixes[:, head]
+            gates[:, :-1] += self.affixes[:, tail]
+            scores[a : a + _CHUNK] = _forward(self.net, gates[:, np.where(part < 0, -1, part - first)], part.T >= 0)[0]
+        return scores
+
     def highest(self, texts: list[bytes]) -> np.ndarray:
         """The score of each text's highest window."""
         keys, counts = words_of(texts)
-        keys = np.concatenate([keys, [[WORDS], [AFFIXES], [AFFIXES]]], axis=1)  # what -1 points to
         at, text = windows(counts)
-        scores = np.empty(len(at), np.float32)
-        for a in range(0, len(at), _CHUNK):
-            part = at[a : a + _CHUNK].T
-            word, head, tail = keys[:, part]
-            gates = self.words[:, word] + self.affixes[:, head]
-            gates += self.affixes[:, tail]
-            scores[a : a + _CHUNK] = _forward(self.net, gates, part.T >= 0)[0]
-        return np.maximum.reduceat(scores, np.searchsorted(text, np.arange(len(texts))))
+        return np.maximum.reduceat(self.windows(keys, at), np.searchsorted(text, np.arange(len(texts))))
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -196,15 +205,14 @@ def fit(texts: list[str], toxic: list[int], epochs: int = 6, seed: int = 7) -> N
         return net
     read = [words_of(block) for _, block in blocks(data)]
     keys, counts = (np.concatenate(part, axis=-1) for part in zip(*read))
-    at, text = windows(counts)
+    at, text = windows(counts, TRAINING_STEP)
     first = np.searchsorted(text, np.arange(len(data)))
     offset = np.log(truth.mean() / (1 - truth.mean()))
     scores = np.where(at < 0, 0, np.maximum(weight, 0)[keys[0, at]]).sum(1)
     moments: dict[str, np.ndarray] = {}
     for epoch in range(epochs):
         if epoch:
-            parts = np.array_split(at, len(at) // 4096 + 1)
-            scores = np.concatenate([_forward(net, _gates(net, keys, a), a >= 0)[0] for a in parts])
+            scores = Scorer(net).windows(keys, at)
         # the highest window of each text, and a random one of each text that isn't toxic
         order = np.lexsort((-scores, text))
         chosen = np.concatenate([order[first], rng.integers(first, np.append(first[1:], len(text)))[truth == 0]])
