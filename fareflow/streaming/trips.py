@@ -38,21 +38,32 @@ class StreamPaths:
     checkpoint: str
 
 
+def _folder_and_pattern(spark: SparkSession, source: str, pattern: str) -> tuple[str, str]:
+    """What to watch: Spark streams folders only, so a single file is watched in its folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path):
+        return path.getParent().toString(), path.getName()
+    return source, pattern
+
+
 def trip_stream(
     spark: SparkSession,
     source_dir: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Trip rows from Parquet files under ``source_dir``, oldest file first.
+    """Trip rows from the Parquet files under the folder ``source_dir``, oldest file first.
+
+    ``source_dir`` may also be one file; ``pattern`` is then ignored.
 
     Every file present at start must carry the required ingest columns; the
     check runs before the first batch and names the file that lacks one. Runs
     that process what is available and stop so check each file before its rows.
     """
     schema = RAW_SCHEMA
+    folder, pattern = _folder_and_pattern(spark, source_dir, pattern)
     try:
-        existing = spark.read.option("pathGlobFilter", pattern).parquet(source_dir)
+        existing = spark.read.option("pathGlobFilter", pattern).parquet(folder)
         check_files(spark, existing.inputFiles())
         schema = existing.schema
     except Exception as exc:
@@ -61,7 +72,7 @@ def trip_stream(
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(folder)
 
 
 def check_files(spark: SparkSession, files: list[str]) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.operators import cleaning, marts
-from fareflow.plans import standard
+from fareflow.plans import jobs, standard
 from fareflow.streaming import trips as streams
 from tests.trips import trip, trips
 
@@ -96,3 +96,18 @@ def test_surges_are_reported_while_trips_arrive(spark, tmp_path):
     assert alerts() == {10: ("A", 3, 0.0)}
     land((10, 1), (8, 1), (11, 2))
     assert alerts() == {8: ("A", 6, 2.667), 10: ("A", 4, 0.0)}
+
+
+@pytest.fixture()
+def divided(tmp_path, landing):
+    """A data folder whose trip table is a folder of several files."""
+    _, table = landing
+    folder = tmp_path / "data" / "trip_records.parquet"
+    folder.mkdir(parents=True)
+    _land(folder, table, 3, 0, 3)
+    return str(tmp_path / "data")
+
+
+def test_bronze_ingest_reads_a_table_of_several_files(spark, divided):
+    want = standard.bronze_standard(spark.read.parquet(f"{divided}/trip_records.parquet"))
+    assert _rows(jobs.bronze_stream_ingest(spark, divided)) == _rows(want)
