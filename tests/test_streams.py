@@ -111,3 +111,7 @@ def divided(tmp_path, landing):
 def test_bronze_ingest_reads_a_table_of_several_files(spark, divided):
     want = standard.bronze_standard(spark.read.parquet(f"{divided}/trip_records.parquet"))
     assert _rows(jobs.bronze_stream_ingest(spark, divided)) == _rows(want)
+
+
+def test_daily_counts_read_a_table_of_several_files(spark, divided):
+    assert _rows(jobs.daily_trips_stream(spark, divided)) == _rows(jobs.daily_trips(spark, divided))
