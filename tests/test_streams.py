@@ -115,3 +115,9 @@ def test_bronze_ingest_reads_a_table_of_several_files(spark, divided):
 
 def test_daily_counts_read_a_table_of_several_files(spark, divided):
     assert _rows(jobs.daily_trips_stream(spark, divided)) == _rows(jobs.daily_trips(spark, divided))
+
+
+def test_hourly_counts_read_a_table_of_several_files(spark, divided, data_root):
+    got = jobs.hourly_trip_counts_stream(spark, divided).select("window_start", "trips")
+    assert _rows(got) == _rows(jobs.hourly_trip_counts_stream(spark, f"{data_root}/sf0.001").select("window_start", "trips"))
+    assert got.count() > 0
