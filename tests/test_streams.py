@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,22 @@ def test_hourly_counts_read_a_table_of_several_files(spark, divided, data_root):
     got = jobs.hourly_trip_counts_stream(spark, divided).select("window_start", "trips")
     assert _rows(got) == _rows(jobs.hourly_trip_counts_stream(spark, f"{data_root}/sf0.001").select("window_start", "trips"))
     assert got.count() > 0
+
+
+def test_surge_alerts_read_a_table_of_several_files(spark, tmp_path, landing):
+    table = pa.concat_tables([landing[1]] * 4)  # enough trips for alerts
+    found = {}
+    for parts in (1, 3):
+        data = tmp_path / f"in_{parts}"
+        data.mkdir()
+        if parts == 1:
+            pq.write_table(table, data / "trip_records.parquet")
+        else:
+            (data / "trip_records.parquet").mkdir()
+            _land(data / "trip_records.parquet", table, parts, 0, parts)
+        history = spark.createDataFrame([(dt.date(2018, 10, 1), 8, 1, 4)], "trip_date date, hour int, PULocationID int, trips long")
+        history.write.parquet(f"{data}/demand_history.parquet")
+        zones = spark.createDataFrame([(1, "A", "one")], "LocationID int, Borough string, Zone string")
+        zones.write.parquet(f"{data}/taxi_zones.parquet")
+        found[parts] = _rows(jobs.surge_alerts(spark, str(data)))
+    assert found[1] and found[1] == found[3]
