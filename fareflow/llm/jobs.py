@@ -25,6 +25,7 @@ from fareflow.llm import (
     warc,
 )
 from fareflow.llm.samples import held_out
+from fareflow.workspace import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,13 +93,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents dealt to 40 shards of equal row counts, with their size and checksum."""
+    """Write all documents, whole, to 40 shards of equal row counts; size and checksum of what each shard holds."""
+    dealt = sharding.deal(_table(spark, data_dir, "documents"), "doc_id", 40)
+    path = run_folder(spark, "shards")
+    sharding.write_shards(dealt, path, file_rows=100_000)
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, data_dir, "documents").select(
+    return sharding.read_shards(spark, path, dealt.schema).select(
         "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return sharding.deal(docs, "doc_id", 40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

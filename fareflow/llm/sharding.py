@@ -6,8 +6,8 @@ that find it full go on clockwise to the next node whose shard has room. So shar
 hold equal numbers of rows, give or take one, and a further shard or more rows move
 few of the others.
 
-The ring has a fixed number of cells. Rows are sorted by hash and counted per cell;
-the counts alone say which rows go on, however many rows share a key.
+The ring has a fixed number of cells. Rows are counted per cell; the counts alone say
+which rows go on, however many rows share a key.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from collections import deque
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareflow.workspace import materialize
 
@@ -77,25 +78,42 @@ def share_out(counts: Sequence[int], shards: int, nodes: int = VIRTUAL_NODES) ->
     return taken
 
 
-def _places(groups: list, shards: int, nodes: int) -> list[tuple[int, int, int, int, int, int]]:
-    """Ranges of rows that go to one shard: part, cell, first and last row, shard, and slot less row number.
+def _labels(taken: list[list[tuple[int, int]]], shards: int) -> tuple[list[int], list[list[tuple[int, int]]]]:
+    """A label for each cell, and for each label the shards that take its rows, as in :func:`share_out`.
 
-    ``groups`` say for each part and cell the first row and the number of rows.
+    Cells that go to one shard whole have its number; each divided cell has a label of its own.
     """
-    counts = [0] * (1 << CELL_BITS)
-    for g in groups:
-        counts[g["cell"]] += g["n"]
-    shares = [deque(s) for s in share_out(counts, shards, nodes)]
+    shares: list[list[tuple[int, int]]] = [[(s, 0)] for s in range(shards)]
+    labels = []
+    for parts in taken:
+        if len(parts) > 1:
+            labels.append(len(shares))
+            shares.append(parts)
+        else:
+            shard, n = parts[0] if parts else (0, 0)
+            labels.append(shard)
+            shares[shard] = [(shard, shares[shard][0][1] + n)]
+    return labels, shares
+
+
+def _places(groups: list, shares: list[list[tuple[int, int]]], shards: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Ranges of rows that go to one shard: part, label, first and last row, shard, and slot less row number.
+
+    ``groups`` say for each part and label the first row and the number of rows.
+    """
+    if sum(g["n"] for g in groups) != sum(n for parts in shares for _, n in parts):
+        raise ValueError("the rows changed between two readings; store them before they are dealt")
+    left = [deque(parts) for parts in shares]
     filled = [0] * shards
     found = []
-    for g in sorted(groups, key=lambda g: (g["cell"], g["part"])):
-        row, last, share = g["first"], g["first"] + g["n"], shares[g["cell"]]
+    for g in sorted(groups, key=lambda g: (g["label"], g["part"])):
+        row, last, share = g["first"], g["first"] + g["n"], left[g["label"]]
         while row < last:
             shard, room = share.popleft()
             n = min(room, last - row)
             if room > n:
                 share.appendleft((shard, room - n))
-            found.append((g["part"], g["cell"], row, row + n - 1, shard, filled[shard] - row))
+            found.append((g["part"], g["label"], row, row + n - 1, shard, filled[shard] - row))
             filled[shard] += n
             row += n
     return found
@@ -106,31 +124,37 @@ def deal(docs: DataFrame, key: str, shards: int, nodes: int = VIRTUAL_NODES) ->
 
     Row counts of shards differ by one at most. Equal keys start at the same place of
     the ring, as do null ones, but may be dealt to several shards if they are many.
-    Earlier columns of the two names are replaced. The rows given are stored twice and
-    sorted, so leave long columns out where an id will do. An empty table gives no rows.
+    Earlier columns of the two names are replaced. An empty table gives no rows.
+
+    ``docs`` is read twice and must give the same rows: first the keys alone, which are
+    counted, then all columns, which are stored once and not shuffled.
     """
-    kept = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("row"))
-    hashed = materialize(kept.select("row", F.xxhash64(F.col("row")[key]).alias("hash")), "hashed")
-    # the row number splits even a single hot key over several tasks
-    ordered = (
-        hashed.withColumn("id", F.monotonically_increasing_id())
-        .repartitionByRange("hash", "id")
-        .sortWithinPartitions("hash", "id")
-        .select(
+    spark = docs.sparkSession
+    cell = F.shiftrightunsigned(F.xxhash64(key), 64 - CELL_BITS).cast("int")
+    counts = [0] * (1 << CELL_BITS)
+    for r in docs.groupBy(cell.alias("cell")).agg(F.count("*").alias("n")).collect():
+        counts[r["cell"]] = r["n"]
+    labels, shares = _labels(share_out(counts, shards, nodes), shards)
+    known = spark.createDataFrame(list(enumerate(labels)), "cell int, label int")
+    kept = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("row"), cell.alias("cell"))
+    # rows of a label lie together in each part, so that their numbers tell their places
+    labelled = kept.join(F.broadcast(known), "cell").select("row", "label").sortWithinPartitions("label")
+    stored = materialize(
+        labelled.select(
             "row",
-            F.shiftrightunsigned("hash", 64 - CELL_BITS).cast("int").alias("cell"),
+            "label",
             F.spark_partition_id().alias("part"),
             F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at"),
-        )
+        ),
+        "labelled",
     )
-    ordered = materialize(ordered, "ring-order")
-    # at most one group for each cell and one more for each task
-    groups = ordered.groupBy("part", "cell").agg(F.count("*").alias("n"), F.min("at").alias("first")).collect()
-    places = docs.sparkSession.createDataFrame(
-        _places(groups, shards, nodes), "part int, cell int, first long, last long, shard int, shift long"
+    # for each part a group for each shard and divided cell at most
+    groups = stored.groupBy("part", "label").agg(F.count("*").alias("n"), F.min("at").alias("first")).collect()
+    places = spark.createDataFrame(
+        _places(groups, shares, shards), "part int, label int, first long, last long, shard int, shift long"
     )
     return (
-        ordered.join(F.broadcast(places), ["part", "cell"])
+        stored.join(F.broadcast(places), ["part", "label"])
         .where("at between first and last")
         .select("row.*", "shard", (F.col("at") + F.col("shift")).alias("slot"))
     )
@@ -144,5 +168,10 @@ def write_shards(dealt: DataFrame, path: str, file_rows: int = FILE_ROWS) -> Non
         .sortWithinPartitions("shard", "slot")
         .drop("_file")
         .write.partitionBy("shard")
-        .parquet(path)
+        .parquet(path, compression="zstd")
     )
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows that :func:`write_shards` wrote, ``schema`` being that of the rows dealt."""
+    return spark.read.schema(schema).parquet(path)

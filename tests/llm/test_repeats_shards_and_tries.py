@@ -5,12 +5,13 @@ All texts and chat turns written out here are made up for the tests.
 
 import hashlib
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from fareflow.llm import periodic, prefix_trie, sharding
+from fareflow.llm import jobs, periodic, prefix_trie, sharding
 
 
 def _runs(words):
@@ -131,6 +132,21 @@ def test_shards_are_written_whole(spark, scratch):
     _check_shards(spark.read.parquet(f"{scratch}/shards"), 3, 1000)
 
 
+def test_documents_are_stored_whole_in_their_shards(spark, scratch, monkeypatch):
+    folder = f"{scratch}/shards"
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, name: folder)
+    texts = [None, "", "né\n two", *[f"text {i % 90}" for i in range(500)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.sharded_documents(spark, scratch)
+    _check_shards(found, 40, len(texts))
+    stored = {(r["doc_id"], r["shard"], r["slot"]): r["text"] for r in spark.read.parquet(folder).collect()}
+    assert {i: text for (i, _, _), text in stored.items()} == dict(enumerate(texts))
+    for r in found.collect():
+        data = (stored[r["doc_id"], r["shard"], r["slot"]] or "").encode()
+        assert (r["size"], r["text_crc32"]) == (len(data) + 16, zlib.crc32(data))
+
+
 def _trie(conversations):
     """All nodes of the trie, from every beginning of every conversation."""
     members, children = defaultdict(list), defaultdict(list)
